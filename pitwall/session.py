@@ -26,6 +26,7 @@ def local_session(cores: int | str = "*", partitions: int = 8, app: str = "pitwa
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", folder)
         .config("spark.driver.memory", os.environ.get("PITWALL_DRIVER_MEMORY", "8g"))
     )
