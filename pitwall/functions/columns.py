@@ -40,6 +40,16 @@ def round_half_even(col: Column | str, digits: int) -> Column:
     return F.rint(_c(col) * F.lit(scale)) / F.lit(scale)
 
 
+def mean_half_even(col: Column | str, digits: int) -> Column:
+    """Mean of a column of exact short decimals (flags, scores), rounded half to even.
+
+    The average is taken in decimal arithmetic, so a mean that lies exactly halfway is
+    recognised as a tie, whatever order the partial sums arrive in.
+    """
+    exact = F.avg(_c(col).cast("decimal(20,10)"))
+    return F.bround(exact, digits).cast("double")
+
+
 def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing whitespace of any kind (tabs, newlines, Unicode spaces)."""
     return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
