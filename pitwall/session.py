@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ def local_session(cores: int | str = "*", partitions: int = 8, app: str = "pitwa
     as a cluster would name a shared one in ``spark.checkpoint.dir``.
     """
     folder = os.environ.get("PITWALL_CHECKPOINT_DIR") or tempfile.mkdtemp(prefix="pitwall-ckpt-")
+    _expose_package_to_workers()
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -35,6 +37,14 @@ def local_session(cores: int | str = "*", partitions: int = 8, app: str = "pitwa
     return spark
 
 
+def _expose_package_to_workers() -> None:
+    """Let local Python workers import this package (a cluster installs it or ships it)."""
+    parent = str(Path(__file__).resolve().parents[1])
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([parent, *paths])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
