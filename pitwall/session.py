@@ -63,3 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_checkpoint_location(spark: SparkSession, name: str) -> str:
     """A fresh checkpoint location for one streaming query, under the shared folder."""
     return f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an expensive intermediate: later stages (and retried tasks after
+    a lost executor) read the stored table instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = new_checkpoint_location(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
