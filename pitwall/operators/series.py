@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import RACE_KEYS
+from pitwall.session import checkpoint_root
 
 RACE = list(RACE_KEYS)
 SERIES = RACE + ["driver_code"]
@@ -36,6 +37,18 @@ _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Cut the lineage of chunked samples with a reliable checkpoint in the shared folder.
+
+    The samples feed several branches (edge lending, instants, cars, ranking); reading
+    the checkpoint keeps each branch from rescanning and reshuffling the source, and the
+    checkpointed rows keep their (race, chunk) partitioning, so no branch shuffles them
+    again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def chunk_index(t: Column | str, chunk_us: int = CHUNK_US) -> Column:
     c = F.col(t) if isinstance(t, str) else t
     return F.floor(c / F.lit(chunk_us)).cast("long")

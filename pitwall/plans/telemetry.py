@@ -64,7 +64,7 @@ def chunked_bronze(
     With ``repair`` the gear column is replaced by the repaired gear.
     """
     samples = S.usable_samples(telemetry, chunk_us)
-    with_distance = S.distance_and_gear(samples)
+    with_distance = S.staged(S.distance_and_gear(samples))
     positioned = S.running_position(with_distance, band_us=band_us, chunk_us=chunk_us)
     if repair:
         return positioned
@@ -133,13 +133,21 @@ def silver_chunked(
     weather: DataFrame,
     calendar: DataFrame,
     scope: SilverScope = SilverScope(),
+    stage_bronze: bool = False,
 ) -> DataFrame:
-    """Silver rows before the final layout, still partitioned by race and chunk."""
+    """Silver rows before the final layout, keyed by race and chunk.
+
+    With ``stage_bronze`` the cleaned bronze samples are checkpointed once in the shared
+    folder, so the per-chunk context and the final join read the stored samples (still
+    partitioned by race and chunk) instead of recomputing distance and position.
+    """
     tel = race_ops.select_scope(telemetry, scope.years, scope.locations, scope.session_type)
     lap = race_ops.select_scope(laps, scope.years, scope.locations, scope.session_type)
     wx = race_ops.select_scope(weather, scope.years, scope.locations, scope.session_type)
     cal = race_ops.select_scope(calendar, scope.years, scope.locations, None)
     bronze = chunked_bronze(tel, scope.chunk_us, scope.band_us, repair=True)
+    if stage_bronze:
+        bronze = S.staged(bronze)
     context = _chunk_context(bronze, lap, wx, cal, scope)
     joined = bronze.join(context, PART).where(
         F.array_contains(F.col("_cars"), F.col("driver_code"))
@@ -176,13 +184,14 @@ def build_silver(
     calendar: DataFrame,
     scope: SilverScope = SilverScope(),
     keep_lap_driver: bool = False,
+    stage_bronze: bool = False,
 ) -> DataFrame:
     """Bronze telemetry cleaned and aligned with laps, weather, race date and race id.
 
     ``keep_lap_driver`` keeps the matched lap's ``Driver`` as ``_lap_driver`` (the feature
     table uses it as the target driver, NULL before the first lap).
     """
-    out = silver_columns(silver_chunked(telemetry, laps, weather, calendar, scope))
+    out = silver_columns(silver_chunked(telemetry, laps, weather, calendar, scope, stage_bronze))
     return out if keep_lap_driver else out.drop("_lap_driver")
 
 
@@ -313,7 +322,7 @@ def build_bronze_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_from_tables(spark: SparkSession, root: str, keep_lap_driver: bool = False) -> DataFrame:
     tel, laps, wx, cal = _tables(spark, root, "car_telemetry", "lap_times", "weather_samples", "race_calendar")
-    return build_silver(tel, laps, wx, cal, keep_lap_driver=keep_lap_driver)
+    return build_silver(tel, laps, wx, cal, keep_lap_driver=keep_lap_driver, stage_bronze=True)
 
 
 def build_silver_telemetry(spark: SparkSession, root: str) -> DataFrame:
