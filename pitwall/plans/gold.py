@@ -268,7 +268,7 @@ def vocabulary_values(vocab: DataFrame) -> dict[str, list[str]]:
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
-    return telemetry.silver_from_tables(spark, root, keep_lap_driver=True)
+    return telemetry.silver_from_tables(spark, root, keep_lap_driver=True, staged=True)
 
 
 def target_view_query(spark: SparkSession, root: str) -> DataFrame:

@@ -320,9 +320,17 @@ def build_bronze_telemetry(spark: SparkSession, root: str) -> DataFrame:
     return build_bronze(tel)
 
 
-def silver_from_tables(spark: SparkSession, root: str, keep_lap_driver: bool = False) -> DataFrame:
+def silver_from_tables(
+    spark: SparkSession, root: str, keep_lap_driver: bool = False, staged: bool = False
+) -> DataFrame:
+    """Silver of the default scope from the tables under ``root``.
+
+    ``staged`` checkpoints the result for jobs that read silver several times (feature
+    building, windows), so its alignment runs once.
+    """
     tel, laps, wx, cal = _tables(spark, root, "car_telemetry", "lap_times", "weather_samples", "race_calendar")
-    return build_silver(tel, laps, wx, cal, keep_lap_driver=keep_lap_driver, stage_bronze=True)
+    silver = build_silver(tel, laps, wx, cal, keep_lap_driver=keep_lap_driver, stage_bronze=True)
+    return S.staged(silver) if staged else silver
 
 
 def build_silver_telemetry(spark: SparkSession, root: str) -> DataFrame:

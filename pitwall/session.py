@@ -45,6 +45,19 @@ def _expose_package_to_workers() -> None:
         os.environ["PYTHONPATH"] = os.pathsep.join([parent, *paths])
 
 
+def ensure_worker_imports(spark: SparkSession) -> None:
+    """Let this session's Python workers import the package from where the driver has it.
+
+    Adds the package's folder to the ``PYTHONPATH`` the session hands to new Python
+    workers; an installed package (the cluster case) is found either way.
+    """
+    parent = str(Path(__file__).resolve().parents[1])
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([parent, *paths])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

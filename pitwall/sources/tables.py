@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.session import ensure_worker_imports
+
 # Declared column types of each input table (all columns nullable).
 SCHEMAS: dict[str, str] = {
     "car_telemetry": (
@@ -98,4 +100,5 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table of the racing data set with its declared types."""
+    ensure_worker_imports(spark)
     return conform(spark.read.parquet(table_path(root, name)), name)

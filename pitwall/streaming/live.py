@@ -25,7 +25,7 @@ from pitwall.functions.columns import lap_time_seconds
 from pitwall.operators import radio as R
 from pitwall.plans import laps as L
 from pitwall.plans import radio as radio_plan
-from pitwall.session import new_checkpoint_location
+from pitwall.session import ensure_worker_imports, new_checkpoint_location
 from pitwall.sources.tables import conform, read_table
 
 RACE = list(RACE_KEYS)
@@ -52,6 +52,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     ``{root}/{name}.parquet`` may be one file or a folder of part files; new part files
     dropped next to it are picked up by later micro-batches.
     """
+    ensure_worker_imports(spark)
     base = root.rstrip("/")
     schema = spark.read.parquet(f"{base}/{name}.parquet").schema
     reader = spark.readStream.schema(schema)
