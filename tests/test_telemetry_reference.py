@@ -17,6 +17,7 @@ CASES = [
     ("complete_sessions", T.complete_sessions),
     ("attach_race_date", T.attach_race_date),
     ("trim_first_instant", T.trim_first_instant),
+    ("location_slug", T.location_slugs),
 ]
 
 
