@@ -212,15 +212,22 @@ def running_position(
         {"_t": F.col("SessionTime"), "_v": F.col("relative_distance"), "_kind": F.lit(0)}
     )
     ranked = rows.unionByName(maxima.drop("seq"), allowMissingColumns=True)
-    at_instant = Window.partitionBy(*PART, "_t").orderBy(F.col("_v").desc(), "_kind").rowsBetween(
-        _UNB, Window.currentRow
+    # Both windows keep to the (race, chunk) partitioning: maxima counted up to a row in
+    # (instant, distance descending) order, less those of earlier instants, are the
+    # maxima of the row's own instant strictly above its distance.
+    in_chunk = Window.partitionBy(*PART)
+    upto = F.sum("_kind").over(
+        in_chunk.orderBy("_t", F.col("_v").desc(), "_kind").rowsBetween(_UNB, Window.currentRow)
     )
-    ranked = ranked.withColumn("_above", F.sum("_kind").over(at_instant))
+    earlier = F.coalesce(F.sum("_kind").over(in_chunk.orderBy("_t").rangeBetween(_UNB, -1)), F.lit(0))
+    ranked = ranked.withColumn("_above", upto - earlier)
     if not include_self:
-        own = Window.partitionBy(*PART, "_t", "driver_code").orderBy(F.col("_v").desc(), "_kind").rowsBetween(
-            _UNB, Window.currentRow
+        own = Window.partitionBy(*PART, "driver_code")
+        own_upto = F.sum("_kind").over(
+            own.orderBy("_t", F.col("_v").desc(), "_kind").rowsBetween(_UNB, Window.currentRow)
         )
-        ranked = ranked.withColumn("_above", F.col("_above") - F.sum("_kind").over(own))
+        own_earlier = F.coalesce(F.sum("_kind").over(own.orderBy("_t").rangeBetween(_UNB, -1)), F.lit(0))
+        ranked = ranked.withColumn("_above", F.col("_above") - (own_upto - own_earlier))
     return (
         ranked.where(F.col("_kind") == 0)
         .withColumn("position", (F.col("_above") + 1).cast("int"))

@@ -72,8 +72,15 @@ def target_view(silver: DataFrame, drivers: list[str] | None = None) -> DataFram
     )
 
 
-def _instant_window() -> Window:
-    return Window.partitionBy(*INSTANT).orderBy("position")
+def _instant_window(df: DataFrame) -> Window:
+    """Rows of one race instant, by position.
+
+    When the rows carry the time ``chunk`` they are partitioned by, it joins the keys:
+    an instant lies in one chunk, so the groups are the same and the existing
+    partitioning serves the window without another shuffle.
+    """
+    keys = [*RACE, "chunk", "session_time"] if "chunk" in df.columns else INSTANT
+    return Window.partitionBy(*keys).orderBy("position")
 
 
 def adjacent_cars(silver: DataFrame) -> DataFrame:
@@ -86,9 +93,13 @@ def adjacent_cars(silver: DataFrame) -> DataFrame:
         F.col("position").isNotNull(),
         F.struct(F.col("seq").alias("s"), F.col("driver_code").alias("d"), F.col("relative_distance").alias("r")),
     )
-    w = _instant_window()
+    cols = [*INSTANT, "seq", "driver_code", "position", "relative_distance"]
+    if "chunk" in silver.columns:
+        cols.append("chunk")
+    base = silver.select(*cols)
+    w = _instant_window(base)
     has_pos = F.col("position").isNotNull()
-    df = silver.select(*INSTANT, "seq", "driver_code", "position", "relative_distance").withColumns(
+    df = base.withColumns(
         {
             "_ahead": F.when(has_pos, F.collect_list(car).over(w.rangeBetween(-1, -1))),
             "_behind": F.when(has_pos, F.collect_list(car).over(w.rangeBetween(1, 1))),
@@ -114,7 +125,7 @@ def with_nearest_cars(silver: DataFrame) -> DataFrame:
 
     Rows without a position get NULL neighbours.
     """
-    w = _instant_window()
+    w = _instant_window(silver)
     nb = _neighbour_struct()
     has_pos = F.col("position").isNotNull()
     df = silver.withColumns(
@@ -268,7 +279,7 @@ def vocabulary_values(vocab: DataFrame) -> dict[str, list[str]]:
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
-    return telemetry.silver_from_tables(spark, root, keep_lap_driver=True, staged=True)
+    return telemetry.silver_from_tables(spark, root, keep_lap_driver=True, staged=True, keep_chunk=True)
 
 
 def target_view_query(spark: SparkSession, root: str) -> DataFrame:

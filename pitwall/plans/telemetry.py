@@ -174,6 +174,7 @@ def silver_columns(chunked: DataFrame) -> DataFrame:
         *[wx[c].alias(c) for c in S.WEATHER_COLUMNS],
         "race_id", "race_date",
         lap["Driver"].alias("_lap_driver"),
+        "chunk",
     )
 
 
@@ -185,14 +186,18 @@ def build_silver(
     scope: SilverScope = SilverScope(),
     keep_lap_driver: bool = False,
     stage_bronze: bool = False,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Bronze telemetry cleaned and aligned with laps, weather, race date and race id.
 
     ``keep_lap_driver`` keeps the matched lap's ``Driver`` as ``_lap_driver`` (the feature
-    table uses it as the target driver, NULL before the first lap).
+    table uses it as the target driver, NULL before the first lap).  ``keep_chunk`` keeps
+    the time chunk the rows are partitioned by, so later per-instant work can reuse that
+    partitioning instead of shuffling silver again.
     """
     out = silver_columns(silver_chunked(telemetry, laps, weather, calendar, scope, stage_bronze))
-    return out if keep_lap_driver else out.drop("_lap_driver")
+    out = out if keep_lap_driver else out.drop("_lap_driver")
+    return out if keep_chunk else out.drop("chunk")
 
 
 def skipped_races(
@@ -321,7 +326,7 @@ def build_bronze_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_from_tables(
-    spark: SparkSession, root: str, keep_lap_driver: bool = False, staged: bool = False
+    spark: SparkSession, root: str, keep_lap_driver: bool = False, staged: bool = False, keep_chunk: bool = False
 ) -> DataFrame:
     """Silver of the default scope from the tables under ``root``.
 
@@ -329,7 +334,7 @@ def silver_from_tables(
     building, windows), so its alignment runs once.
     """
     tel, laps, wx, cal = _tables(spark, root, "car_telemetry", "lap_times", "weather_samples", "race_calendar")
-    silver = build_silver(tel, laps, wx, cal, keep_lap_driver=keep_lap_driver, stage_bronze=True)
+    silver = build_silver(tel, laps, wx, cal, keep_lap_driver=keep_lap_driver, stage_bronze=True, keep_chunk=keep_chunk)
     return S.staged(silver) if staged else silver
 
 

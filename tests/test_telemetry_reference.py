@@ -25,3 +25,27 @@ CASES = [
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, scale, name, query):
     check_query(spark, query, name, data_dir(scale))
+
+
+def _band_samples(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1, "A", 0, 100.0), (2, "A", 1_000_000, 110.0), (3, "B", 0, 50.0), (4, "B", 1_000_000, 60.0)]
+    df = spark.createDataFrame(rows, "seq long, driver_code string, SessionTime long, relative_distance double")
+    return df.withColumns(
+        {"race_year": F.lit(2024), "race_location": F.lit("X"), "session_type": F.lit("R"), "chunk": F.lit(0).cast("long")}
+    )
+
+
+def test_position_band_example(spark):
+    from pitwall.operators import series as S
+
+    got = {r["seq"]: r["position"] for r in S.running_position(_band_samples(spark)).collect()}
+    assert got == {1: 2, 2: 1, 3: 3, 4: 2}
+
+
+def test_position_without_own_samples(spark):
+    from pitwall.operators import series as S
+
+    got = {r["seq"]: r["position"] for r in S.running_position(_band_samples(spark), include_self=False).collect()}
+    assert got == {1: 1, 2: 1, 3: 2, 4: 2}
