@@ -21,6 +21,23 @@ def seconds_from_micros(col: Column | str) -> Column:
     return _c(col).cast("double") / F.lit(float(MICROS_PER_SECOND))
 
 
+_UNIT_MICROS = {"ns": 0.001, "us": 1.0, "ms": 1_000.0, "s": 1_000_000.0}
+
+
+def duration_seconds(col: Column | str, unit: str = "us") -> Column:
+    """An integer count of ``unit`` (ns, us, ms, s) as float seconds; NULL stays NULL.
+
+    Text durations go through :func:`duration_text_seconds` and day-time intervals
+    through :func:`interval_seconds`.
+    """
+    return _c(col).cast("double") * F.lit(_UNIT_MICROS[unit]) / F.lit(float(MICROS_PER_SECOND))
+
+
+def interval_seconds(col: Column | str) -> Column:
+    """A day-time interval as float seconds, exact to the microsecond."""
+    return F.unix_micros(F.timestamp_seconds(F.lit(0)) + _c(col)).cast("double") / F.lit(float(MICROS_PER_SECOND))
+
+
 def duration_text_seconds(col: Column | str) -> Column:
     """A duration text ``[D days ]HH:MM:SS[.f]`` as seconds; anything else is NULL."""
     c = _c(col)

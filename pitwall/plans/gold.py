@@ -264,6 +264,13 @@ def gold_features(
     return df.join(enrich.drop("race_date"), SERIES, "left")
 
 
+def write_gold(gold: DataFrame, path: str) -> None:
+    """Write the feature table partitioned by session type and driver; reruns replace only those."""
+    from pitwall.sources.sinks import write_layer
+
+    write_layer(gold, path, ["session_type", "driver_code"])
+
+
 def vocabulary_values(vocab: DataFrame) -> dict[str, list[str]]:
     """The stored vocabulary as lists of values per feature (a small metadata table)."""
     rows = vocab.select("feature", "value").orderBy("feature", "value").collect()

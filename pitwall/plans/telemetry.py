@@ -359,3 +359,9 @@ def location_slugs(spark: SparkSession, root: str) -> DataFrame:
     """File-safe slug of each race location."""
     (tel,) = _tables(spark, root, "car_telemetry")
     return tel.select("race_location").distinct().select("race_location", location_slug("race_location").alias("slug"))
+
+
+def skipped_races_query(spark: SparkSession, root: str) -> DataFrame:
+    """Races of the default scope that silver leaves out, with the reason."""
+    tel, laps, wx = _tables(spark, root, "car_telemetry", "lap_times", "weather_samples")
+    return skipped_races(tel, laps, wx)

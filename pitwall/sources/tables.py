@@ -102,3 +102,52 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table of the racing data set with its declared types."""
     ensure_worker_imports(spark)
     return conform(spark.read.parquet(table_path(root, name)), name)
+
+
+# A bronze file path: {year}/{location}/{session}/{DRV}/{DRV}_{table}.parquet, or the
+# race's weather.parquet one level up.
+_BRONZE_PATH = r"/(\d{4})/([^/]+)/([^/]+)/(?:([A-Za-z0-9]+)/[A-Za-z0-9]+_[a-z_]+|weather)\.parquet$"
+
+
+def scan_bronze(spark: SparkSession, root: str, table: str, schema: str | None = None) -> DataFrame:
+    """Read one table of a path-keyed bronze layout, with the path keys as columns.
+
+    Per-driver tables live at ``{year}/{location}/{session}/{DRV}/{DRV}_{table}.parquet``
+    and weather at ``{year}/{location}/{session}/weather.parquet``.  The keys are taken
+    from each row's file path (decoded, so escaped characters in names survive), which
+    keeps the read one parallel scan whatever the number of files.
+    """
+    ensure_worker_imports(spark)
+    base = root.rstrip("/")
+    pattern = f"{base}/*/*/*/weather.parquet" if table == "weather" else f"{base}/*/*/*/*/*_{table}.parquet"
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(pattern)
+    path = F.url_decode(F.col("_metadata.file_path"))
+    keys = {
+        "race_year": F.regexp_extract(path, _BRONZE_PATH, 1).cast("int"),
+        "race_location": F.regexp_extract(path, _BRONZE_PATH, 2),
+        "session_type": F.regexp_extract(path, _BRONZE_PATH, 3),
+    }
+    if table != "weather":
+        keys["driver_code"] = F.regexp_extract(path, _BRONZE_PATH, 4)
+    return df.withColumns(keys)
+
+
+def scan_layer(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored layer (silver by race, gold by driver, radio, scores) with its partition columns."""
+    ensure_worker_imports(spark)
+    return spark.read.option("basePath", path.rstrip("/")).parquet(path)
+
+
+def scan_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read whole-document JSON files (transcripts, profiles, score reports) with a declared schema."""
+    ensure_worker_imports(spark)
+    return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Bag union by column name; columns absent from a frame become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
