@@ -49,3 +49,19 @@ def test_position_without_own_samples(spark):
 
     got = {r["seq"]: r["position"] for r in S.running_position(_band_samples(spark), include_self=False).collect()}
     assert got == {1: 1, 2: 1, 3: 2, 4: 2}
+
+
+def test_skipped_races_reasons(spark):
+    tel = spark.createDataFrame(
+        [(1, 2024, "A", "R", "X", 0), (2, 2024, "B", "R", "X", 0), (3, 2024, "C", "R", "X", 0)],
+        "seq long, race_year int, race_location string, session_type string, driver_code string, SessionTime long",
+    )
+    laps = spark.createDataFrame(
+        [(2024, "A", "R", "X", 1.0, 0), (2024, "B", "R", "X", 1.0, 0)],
+        "race_year int, race_location string, session_type string, Driver string, LapNumber double, LapStartTime long",
+    )
+    wx = spark.createDataFrame(
+        [(2024, "A", "R", 0), (2024, "C", "R", 0)], "race_year int, race_location string, session_type string, Time long"
+    )
+    got = sorted((r["race_location"], r["reason"]) for r in T.skipped_races(tel, laps, wx).collect())
+    assert got == [("B", "no usable weather"), ("C", "no usable laps")]
