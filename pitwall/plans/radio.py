@@ -158,8 +158,7 @@ def radio_events(
     df = with_session_time(df, sessions)
     df = df.withColumn("grand_prix_name", grand_prix_from_url("recording_url"))
     df = R.classify(df, evidence=False)
-    flat = R.flatten_structs(df.select(*[c for c in df.columns if c not in SIGNAL_COLUMNS]))
-    return flat.select(*EVENT_COLUMNS)
+    return R.flatten_structs(df).select(*EVENT_COLUMNS)
 
 
 def event_report(events: DataFrame) -> DataFrame:
