@@ -144,6 +144,9 @@ SQL_CASES = [
     ("explode_posts", S.explode_posts_query),
     ("resolve_profile_alias", S.resolve_profile_alias),
     ("caption_ascii_clean", S.caption_ascii_clean),
+    ("caption_sentiment", S.caption_sentiment),
+    ("life_score", S.life_scores),
+    ("social_monthly_scores", S.social_monthly_scores),
 ]
 
 

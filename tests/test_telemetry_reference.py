@@ -18,6 +18,7 @@ CASES = [
     ("attach_race_date", T.attach_race_date),
     ("trim_first_instant", T.trim_first_instant),
     ("location_slug", T.location_slugs),
+    ("build_bronze_telemetry", T.build_bronze_telemetry),
 ]
 
 
