@@ -79,6 +79,9 @@ def _pack_per_chunk(summary: DataFrame, value_cols: list[str], name: str) -> Dat
 def distance_and_gear(samples: DataFrame, gear_range: tuple[int, int] = GEAR_RANGE) -> DataFrame:
     """Running distance travelled and repaired gear for chunked samples.
 
+    The samples with their in-chunk windows are checkpointed (see :func:`staged`); what
+    this returns joins them with a small per-chunk context of carried values.
+
     ``relative_distance`` is the running sum, over the car's whole session ordered by time
     then ``seq``, of the 3-D step to the previous sample, where an axis difference with a
     NULL side counts as 0.  ``gear`` is the sample's own gear when it lies in ``gear_range``,
@@ -100,6 +103,9 @@ def distance_and_gear(samples: DataFrame, gear_range: tuple[int, int] = GEAR_RAN
         .withColumn("_gear_ok", F.when(F.col("nGear").between(lo, hi), F.col("nGear")))
         .withColumn("_gear_fill", F.last("_gear_ok", ignorenulls=True).over(running))
     )
+    # The in-chunk windows feed both the per-chunk summary and the rows themselves;
+    # checkpointing them here computes each window once.
+    df = staged(df)
 
     order_key = F.struct("SessionTime", "seq")
     ok_key = F.when(F.col("_gear_ok").isNotNull(), order_key)
