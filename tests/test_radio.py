@@ -20,6 +20,18 @@ SQL_CASES = [
     ("grand_prix_from_url", P.grand_prix_names),
     ("radio_event_time_parts", P.radio_event_time_parts),
     ("radio_session_time", P.radio_session_time),
+    ("radio_topic_flags", P.radio_topic_flags),
+    ("radio_primary_event", P.radio_primary_event),
+    ("radio_secondary_events", P.radio_secondary_events),
+    ("radio_action_type", P.radio_action_type),
+    ("radio_urgency_tone", P.radio_urgency_tone),
+    ("radio_transcript_confidence", P.radio_transcript_confidence),
+    ("radio_car_issue", P.radio_car_issue),
+    ("radio_label_distribution", P.radio_label_distribution),
+    ("radio_signal_totals", P.radio_signal_totals),
+    ("radio_event_counts", P.radio_event_counts),
+    ("radio_race_means", P.radio_race_means),
+    ("radio_session_features", P.radio_session_features),
 ]
 
 
