@@ -32,6 +32,13 @@ SQL_CASES = [
     ("radio_event_counts", P.radio_event_counts),
     ("radio_race_means", P.radio_race_means),
     ("radio_session_features", P.radio_session_features),
+    ("radio_label_counts", P.radio_label_counts),
+    ("radio_secondary_counts", P.radio_secondary_counts),
+    ("radio_event_summary", P.radio_event_summary),
+    ("radio_confidence_summary", P.radio_confidence_summary),
+    ("radio_preview", P.radio_preview),
+    ("radio_events_csv", P.radio_events_csv),
+    ("build_radio_events", P.build_radio_events),
 ]
 
 
