@@ -142,12 +142,28 @@ def silver_chunked(
     partitioned by race and chunk) instead of recomputing distance and position.
     """
     tel = race_ops.select_scope(telemetry, scope.years, scope.locations, scope.session_type)
-    lap = race_ops.select_scope(laps, scope.years, scope.locations, scope.session_type)
-    wx = race_ops.select_scope(weather, scope.years, scope.locations, scope.session_type)
-    cal = race_ops.select_scope(calendar, scope.years, scope.locations, None)
     bronze = chunked_bronze(tel, scope.chunk_us, scope.band_us, repair=True)
     if stage_bronze:
         bronze = S.staged(bronze)
+    return silver_from_chunked(bronze, laps, weather, calendar, scope)
+
+
+def silver_from_chunked(
+    bronze: DataFrame,
+    laps: DataFrame,
+    weather: DataFrame,
+    calendar: DataFrame,
+    scope: SilverScope = SilverScope(),
+) -> DataFrame:
+    """Silver rows from chunked bronze samples (repaired gear, distance, position).
+
+    Lets one job compute the chunked samples once and use them for both the bronze
+    layer and silver.
+    """
+    bronze = race_ops.select_scope(bronze, scope.years, scope.locations, scope.session_type)
+    lap = race_ops.select_scope(laps, scope.years, scope.locations, scope.session_type)
+    wx = race_ops.select_scope(weather, scope.years, scope.locations, scope.session_type)
+    cal = race_ops.select_scope(calendar, scope.years, scope.locations, None)
     context = _chunk_context(bronze, lap, wx, cal, scope)
     joined = bronze.join(context, PART).where(
         F.array_contains(F.col("_cars"), F.col("driver_code"))
