@@ -312,7 +312,7 @@ def emit_once(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Emit each key's earliest delivery once, across micro-batches and restarts.
 
     State per key is the emitted ``received_seq``; later deliveries of an emitted key
-    (repeats, corrections) produce nothing.
+    (repeats, corrections) produce nothing.  The state keeps every key it has seen.
     """
     return rows.groupBy(*keys).applyInPandasWithState(
         _first_delivery(keys, rows.schema), rows.schema, SEEN_TYPE, "append", GroupStateTimeout.NoTimeout
@@ -360,14 +360,26 @@ def first_deliveries(rows: DataFrame, keys: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def live_radio(messages: DataFrame, roster: DataFrame, session_key: int | None = None) -> DataFrame:
+def live_radio(
+    messages: DataFrame,
+    roster: DataFrame,
+    session_key: int | None = None,
+    watermark: str | None = None,
+) -> DataFrame:
     """Each unseen recording with a usable transcript, classified once.
 
     Streaming ``dropDuplicates`` on the URL keeps the seen URLs in checkpointed state, so a
-    restart never classifies a recording twice.
+    restart never classifies a recording twice.  With ``watermark`` (a delay such as
+    ``"1 hour"``) the seen URLs are kept only that long past the recording time, which
+    bounds the state; recordings later than the watermark are dropped.
     """
-    usable = radio_plan.filter_transcripts(messages, session_key).dropDuplicates(["recording_url"])
-    labelled = R.classify(radio_plan.resolve_car_number(usable, roster), evidence=False)
+    usable = radio_plan.filter_transcripts(messages, session_key)
+    if watermark:
+        timed = radio_plan.with_time_parts(usable).withWatermark("recording_time", watermark)
+        unseen = timed.dropDuplicatesWithinWatermark(["recording_url"]).drop("recording_time", "year", "month")
+    else:
+        unseen = usable.dropDuplicates(["recording_url"])
+    labelled = R.classify(radio_plan.resolve_car_number(unseen, roster), evidence=False)
     return labelled.select(
         "recording_url", "session_key", "driver_number", "driver_abb", "transcript_cleaned",
         "primary_event_type", "action_type", "confidence",

@@ -210,3 +210,15 @@ def test_publish_sends_each_lap_and_nothing_without_sink(spark):
     sent = [m for f in out.glob("*.json") for m in json.loads(f.read_text())]
     keys = {json.loads(m)["driver_code"] + str(json.loads(m)["lap_number"]) for m in sent}
     assert len(sent) == messages.count() and len(keys) == messages.count()
+
+
+def test_radio_stream_with_watermark(spark):
+    root = data_dir("sf0.01")
+    roster = read_table(spark, root, "driver_roster")
+    bounded = live.live_radio(live.stream_table(spark, root, "radio_messages"), roster, watermark="1 hour")
+    got = live.run_available(bounded, spark, "radio-watermark").drop("batch_id")
+    assert got.groupBy("recording_url").count().where("count > 1").count() == 0
+    msgs = pd.read_parquet(f"{root}/radio_messages.parquet")
+    usable = msgs[msgs["transcript"].fillna("").str.strip().str.len() > 0]
+    dated = usable[usable["date"].fillna("").str.contains(r"(?:Z|[+-]\d{2}:?\d{2})$")]
+    assert got.count() == dated["recording_url"].nunique()
