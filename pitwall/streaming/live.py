@@ -283,10 +283,13 @@ def latest_lap_updates(laps: DataFrame) -> DataFrame:
     return picked.select(*RACE, "Driver", *[F.col("_r")[c].alias(c) for c in LATEST_LAP_COLUMNS])
 
 
-def _first_delivery(key_cols: list[str], out_type: T.StructType):
+def _first_delivery(key_cols: list[str], out_type: T.StructType, event_col: str | None = None):
     names = [f.name for f in out_type.fields]
 
     def first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         if state.exists:
             for _ in batches:
                 pass
@@ -300,6 +303,11 @@ def _first_delivery(key_cols: list[str], out_type: T.StructType):
         if best is None:
             return
         state.update((int(best["received_seq"]),))
+        if event_col:
+            floor = state.getCurrentWatermarkMs() + 1
+            at = best[event_col]
+            at_ms = int(pd.Timestamp(at).value // 1_000_000) if at is not None and not pd.isna(at) else floor
+            state.setTimeoutTimestamp(max(at_ms, floor))
         yield pd.DataFrame([best[names].tolist()], columns=names)
 
     return first
@@ -308,14 +316,23 @@ def _first_delivery(key_cols: list[str], out_type: T.StructType):
 SEEN_TYPE = T.StructType([T.StructField("received_seq", T.LongType())])
 
 
-def emit_once(rows: DataFrame, keys: list[str]) -> DataFrame:
+def emit_once(rows: DataFrame, keys: list[str], watermark: tuple[str, str] | None = None) -> DataFrame:
     """Emit each key's earliest delivery once, across micro-batches and restarts.
 
     State per key is the emitted ``received_seq``; later deliveries of an emitted key
-    (repeats, corrections) produce nothing.  The state keeps every key it has seen.
+    (repeats, corrections) produce nothing.  Without ``watermark`` the state keeps every
+    key.  With ``(event_time_column, delay)`` a key's state is dropped once the watermark
+    passes its event time, which bounds the state of a long feed; a key delivered again
+    after that is late and may be emitted again.
     """
+    timeout = GroupStateTimeout.NoTimeout
+    event_col = None
+    if watermark:
+        event_col, delay = watermark
+        rows = rows.withWatermark(event_col, delay)
+        timeout = GroupStateTimeout.EventTimeTimeout
     return rows.groupBy(*keys).applyInPandasWithState(
-        _first_delivery(keys, rows.schema), rows.schema, SEEN_TYPE, "append", GroupStateTimeout.NoTimeout
+        _first_delivery(keys, rows.schema, event_col), rows.schema, SEEN_TYPE, "append", timeout
     )
 
 

@@ -222,3 +222,16 @@ def test_radio_stream_with_watermark(spark):
     usable = msgs[msgs["transcript"].fillna("").str.strip().str.len() > 0]
     dated = usable[usable["date"].fillna("").str.contains(r"(?:Z|[+-]\d{2}:?\d{2})$")]
     assert got.count() == dated["recording_url"].nunique()
+
+
+def test_new_laps_with_event_time_bound(spark):
+    root = data_dir("odd")
+    folder = _split_table(root, "lap_times", 4, "received_seq")
+    emitted = _run_in_two_stops(
+        spark,
+        lambda s: live.emit_once(live.new_lap_rows(s), live.NEW_LAP_KEYS, watermark=("lap_start_date", "2 hours")),
+        folder, "lap_times")
+    assert emitted.groupBy(*live.NEW_LAP_KEYS).count().where("count > 1").count() == 0
+    batch = live.first_deliveries(live.new_lap_rows(read_table(spark, root, "lap_times")), live.NEW_LAP_KEYS)
+    cols = [*live.NEW_LAP_KEYS, "received_seq"]
+    assert_same_rows(emitted.select(*cols).toPandas(), batch.select(*cols).toPandas(), cols)
