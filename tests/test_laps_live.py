@@ -26,6 +26,9 @@ SQL_CASES = [
     ("standings_by_lap", L.standings_by_lap_query),
     ("lap_records", L.lap_records_query),
     ("result_records", L.result_records_query),
+    ("timing_deltas", live.timing_deltas_query),
+    ("lap_time_seconds", live.lap_time_values),
+    ("live_grid_state", live.live_grid_state),
 ]
 
 
