@@ -64,7 +64,8 @@ RESULT_FIELDS: list[tuple[str, str]] = [
 RESULT_DURATIONS = {"Q1", "Q2", "Q3", "Time"}
 
 
-def _field(source: str, durations: set[str]) -> Column:
+def record_field(source: str, durations: set[str]) -> Column:
+    """A record field: durations (microseconds) in seconds, other columns as they are."""
     return seconds_from_micros(source) if source in durations else F.col(source)
 
 
@@ -75,7 +76,7 @@ def lap_records(laps: DataFrame, profile: str = "full", send_time: Column | None
     current time.
     """
     wanted = set(LAP_PROFILES[profile])
-    fields = [_field(src, LAP_DURATIONS).alias(name) for name, src in LAP_FIELDS if name in wanted]
+    fields = [record_field(src, LAP_DURATIONS).alias(name) for name, src in LAP_FIELDS if name in wanted]
     sent = send_time if send_time is not None else F.current_timestamp()
     return laps.select("received_seq", sent.alias("timestamp_utc"), *fields)
 
@@ -83,7 +84,7 @@ def lap_records(laps: DataFrame, profile: str = "full", send_time: Column | None
 def result_records(results: DataFrame, send_time: Column | None = None) -> DataFrame:
     """Outgoing classification records, one per delivered result row, times in seconds."""
     sent = send_time if send_time is not None else F.current_timestamp()
-    fields = [_field(src, RESULT_DURATIONS).alias(name) for name, src in RESULT_FIELDS]
+    fields = [record_field(src, RESULT_DURATIONS).alias(name) for name, src in RESULT_FIELDS]
     return results.select("received_seq", sent.alias("timestamp_utc"), *fields)
 
 

@@ -342,11 +342,11 @@ NEW_LAP_COLUMNS = ["lap_time_seconds", "deleted", "position"]
 def new_lap_rows(laps: DataFrame) -> DataFrame:
     """Lap rows with a lap number, keyed for first-delivery emission, with their record fields."""
     rec = L.lap_records(laps.where(F.col("LapNumber").isNotNull()))
+    keyed = ["received_seq", "year", "grand_prix", "session_type", "driver_code", "lap_number"]
     return rec.select(
         F.col("year").alias("race_year"), F.col("grand_prix").alias("race_location"), "session_type",
         F.col("driver_code").alias("Driver"), F.col("lap_number").alias("LapNumber"), "received_seq",
-        *[c for c in rec.columns if c not in ("received_seq", "year", "grand_prix", "session_type",
-                                                 "driver_code", "lap_number")],
+        *[c for c in rec.columns if c not in keyed],
     )
 
 
@@ -356,9 +356,9 @@ NEW_RESULT_KEYS = [*RACE, "DriverNumber"]
 
 def result_rows(results: DataFrame) -> DataFrame:
     """Result rows keyed by race and car number, with their record fields."""
+    keyed = ("grand_prix", "session_type", "driver_number")
     records = [
-        (L._field(src, L.RESULT_DURATIONS)).alias(name) for name, src in L.RESULT_FIELDS
-        if name not in ("grand_prix", "session_type", "driver_number")
+        L.record_field(src, L.RESULT_DURATIONS).alias(name) for name, src in L.RESULT_FIELDS if name not in keyed
     ]
     return results.select(
         *RACE, "DriverNumber", "received_seq", F.current_timestamp().alias("timestamp_utc"), *records
