@@ -1,8 +1,8 @@
 -- Over silver rebuilt in SQL: band-join positions, ASOF laps, complete series, first instant trimmed.
 WITH s AS (
   SELECT seq, race_year, race_location, session_type, driver_code, SessionTime,
-         CASE WHEN isnan(X) THEN NULL ELSE X END AS x, CASE WHEN isnan(Y) THEN NULL ELSE Y END AS y,
-         CASE WHEN isnan(Z) THEN NULL ELSE Z END AS z, CASE WHEN isnan(Speed) THEN NULL ELSE Speed END AS speed,
+         CASE WHEN lower(CAST(X AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE X END AS x, CASE WHEN lower(CAST(Y AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Y END AS y,
+         CASE WHEN lower(CAST(Z AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Z END AS z, CASE WHEN lower(CAST(Speed AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Speed END AS speed,
          nGear, Brake AS brake
   FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM car_telemetry
         WHERE SessionTime IS NOT NULL AND race_year IN (2024, 2025) AND session_type = 'R')
@@ -51,7 +51,7 @@ WITH s AS (
     AND EXISTS (SELECT 1 FROM weather_samples w WHERE w.Time IS NOT NULL AND w.race_year = b.race_year
                   AND w.race_location = b.race_location AND w.session_type = b.session_type)
 ), aligned AS (
-  SELECT k.*, l.LapNumber, l.Driver AS lap_driver, CASE WHEN isnan(l.TyreLife) THEN NULL ELSE l.TyreLife END AS TyreLife,
+  SELECT k.*, l.LapNumber, l.Driver AS lap_driver, CASE WHEN lower(CAST(l.TyreLife AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE l.TyreLife END AS TyreLife,
          l.Compound, l.Team, l.TrackStatus
   FROM kept k ASOF LEFT JOIN laps l
     ON k.race_year = l.race_year AND k.race_location = l.race_location AND k.session_type = l.session_type

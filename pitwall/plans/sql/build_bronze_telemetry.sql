@@ -1,7 +1,7 @@
 -- Bronze samples: renamed columns, running distance per car, and position by a plain band join.
 WITH s AS (
-  SELECT *, CASE WHEN isnan(X) THEN NULL ELSE X END AS x_, CASE WHEN isnan(Y) THEN NULL ELSE Y END AS y_,
-         CASE WHEN isnan(Z) THEN NULL ELSE Z END AS z_
+  SELECT *, CASE WHEN lower(CAST(X AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE X END AS x_, CASE WHEN lower(CAST(Y AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Y END AS y_,
+         CASE WHEN lower(CAST(Z AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Z END AS z_
   FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM car_telemetry WHERE SessionTime IS NOT NULL)
   WHERE rn = 1
 ), steps AS (
@@ -22,8 +22,8 @@ WITH s AS (
   GROUP BY a.seq, b.driver_code
 )
 SELECT d.race_year, d.race_location, d.session_type, d.driver_code, d.seq, d.SessionTime AS session_time,
-       d.x_ AS x, d.y_ AS y, d.z_ AS z, CASE WHEN isnan(d.Speed) THEN NULL ELSE d.Speed END AS speed,
-       CASE WHEN isnan(d.RPM) THEN NULL ELSE d.RPM END AS rpm, d.nGear AS gear, d.DRS AS drs, d.Brake AS brake,
+       d.x_ AS x, d.y_ AS y, d.z_ AS z, CASE WHEN lower(CAST(d.Speed AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE d.Speed END AS speed,
+       CASE WHEN lower(CAST(d.RPM AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE d.RPM END AS rpm, d.nGear AS gear, d.DRS AS drs, d.Brake AS brake,
        d.relative_distance,
        CAST(1 + (SELECT count(*) FROM band WHERE band.seq = d.seq AND band.best > d.relative_distance) AS INTEGER)
          AS position

@@ -1,9 +1,9 @@
 -- Distance travelled per sample: running sum of 3-D steps, NULL axis differences as 0.
 WITH s AS (
   SELECT seq, race_year, race_location, session_type, driver_code, SessionTime,
-         CASE WHEN isnan(X) THEN NULL ELSE X END AS X,
-         CASE WHEN isnan(Y) THEN NULL ELSE Y END AS Y,
-         CASE WHEN isnan(Z) THEN NULL ELSE Z END AS Z
+         CASE WHEN lower(CAST(X AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE X END AS X,
+         CASE WHEN lower(CAST(Y AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Y END AS Y,
+         CASE WHEN lower(CAST(Z AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Z END AS Z
   FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn
         FROM car_telemetry WHERE SessionTime IS NOT NULL)
   WHERE rn = 1

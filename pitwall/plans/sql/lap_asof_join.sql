@@ -19,7 +19,7 @@ WITH s AS (
 )
 SELECT s.seq, s.race_year, s.race_location, s.session_type, s.driver_code,
        s.SessionTime AS session_time, l.LapNumber, l.DriverNumber,
-       CASE WHEN isnan(l.TyreLife) THEN NULL ELSE l.TyreLife END AS TyreLife,
+       CASE WHEN lower(CAST(l.TyreLife AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE l.TyreLife END AS TyreLife,
        l.Compound, l.Team, l.TrackStatus
 FROM s ASOF LEFT JOIN laps l
   ON s.race_year = l.race_year AND s.race_location = l.race_location

@@ -1,7 +1,7 @@
 -- For each lap 1..N of a race, each started driver's greatest lap number so far.
 WITH final AS (
   SELECT race_year, race_location, session_type, Driver, LapNumber,
-         arg_max(CASE WHEN isnan(Position) THEN NULL ELSE Position END, received_seq) AS Position
+         arg_max(CASE WHEN lower(CAST(Position AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Position END, received_seq) AS Position
   FROM lap_times WHERE LapNumber IS NOT NULL
   GROUP BY race_year, race_location, session_type, Driver, LapNumber
 ), races AS (

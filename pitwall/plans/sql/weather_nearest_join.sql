@@ -7,11 +7,11 @@ WITH s AS (
   WHERE rn = 1
 ), wx AS (
   SELECT race_year, race_location, session_type, Time,
-         CASE WHEN isnan(AirTemp) THEN NULL ELSE AirTemp END AS AirTemp,
-         CASE WHEN isnan(Humidity) THEN NULL ELSE Humidity END AS Humidity,
-         CASE WHEN isnan(Pressure) THEN NULL ELSE Pressure END AS Pressure,
-         CASE WHEN isnan(TrackTemp) THEN NULL ELSE TrackTemp END AS TrackTemp,
-         CASE WHEN isnan(WindSpeed) THEN NULL ELSE WindSpeed END AS WindSpeed,
+         CASE WHEN lower(CAST(AirTemp AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE AirTemp END AS AirTemp,
+         CASE WHEN lower(CAST(Humidity AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Humidity END AS Humidity,
+         CASE WHEN lower(CAST(Pressure AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE Pressure END AS Pressure,
+         CASE WHEN lower(CAST(TrackTemp AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE TrackTemp END AS TrackTemp,
+         CASE WHEN lower(CAST(WindSpeed AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE WindSpeed END AS WindSpeed,
          WindDirection, Rainfall
   FROM weather_samples WHERE Time IS NOT NULL
 ), one AS (
