@@ -118,5 +118,8 @@ def test_neighbour_ties_example(spark):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_wind_encoding_sql(spark, scale):
-    check_query(spark, G.wind_direction_encoding, "wind_direction_encoding", data_dir(scale))
+@pytest.mark.parametrize("name,query", [("wind_direction_encoding", G.wind_direction_encoding),
+                                        ("target_view", G.target_view_query),
+                                        ("nearest_cars", G.nearest_cars_query)])
+def test_matches_reference_sql(spark, scale, name, query):
+    check_query(spark, query, name, data_dir(scale))

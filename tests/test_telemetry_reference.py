@@ -19,6 +19,8 @@ CASES = [
     ("trim_first_instant", T.trim_first_instant),
     ("location_slug", T.location_slugs),
     ("build_bronze_telemetry", T.build_bronze_telemetry),
+    ("build_silver_telemetry", T.build_silver_telemetry),
+    ("lap_pace_summary", T.lap_pace_summary),
 ]
 
 
