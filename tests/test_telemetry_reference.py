@@ -18,6 +18,7 @@ CASES = [
     ("attach_race_date", T.attach_race_date),
     ("trim_first_instant", T.trim_first_instant),
     ("location_slug", T.location_slugs),
+    ("assign_race_id", T.assign_race_id),
     ("build_bronze_telemetry", T.build_bronze_telemetry),
     ("build_silver_telemetry", T.build_silver_telemetry),
     ("lap_pace_summary", T.lap_pace_summary),
