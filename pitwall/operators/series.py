@@ -13,6 +13,8 @@ joined on exactly the partition keys, so the large side is never shuffled again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ CHUNK_US = 60_000_000  # width of a time chunk: one minute of session time
 BAND_US = 1_000_000  # running-position band: one second each side
 WEATHER_TOLERANCE_US = 60_000_000  # nearest weather reading within one minute
 GEAR_RANGE = (0, 8)  # valid gears
+NANOMETRES = 1e9  # in a metre
 
 LAP_COLUMNS = ["LapNumber", "DriverNumber", "TyreLife", "Compound", "Team", "TrackStatus", "Driver"]
 WEATHER_COLUMNS = [
@@ -76,6 +79,12 @@ def _pack_per_chunk(summary: DataFrame, value_cols: list[str], name: str) -> Dat
     return summary.groupBy(*PART).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
 
 
+def _step(difference: Callable[[str], Column]) -> Column:
+    """Length of a 3-D step in whole nanometres; an axis without a difference counts as 0."""
+    squares = [F.coalesce(F.nanvl(difference(c), F.lit(0.0)), F.lit(0.0)) ** 2 for c in "XYZ"]
+    return F.rint(F.sqrt(sum(squares[1:], squares[0])) * NANOMETRES).cast("long")
+
+
 def distance_and_gear(samples: DataFrame, gear_range: tuple[int, int] = GEAR_RANGE) -> DataFrame:
     """Running distance travelled and repaired gear for chunked samples.
 
@@ -84,7 +93,9 @@ def distance_and_gear(samples: DataFrame, gear_range: tuple[int, int] = GEAR_RAN
 
     ``relative_distance`` is the running sum, over the car's whole session ordered by time
     then ``seq``, of the 3-D step to the previous sample, where an axis difference with a
-    NULL side counts as 0.  ``gear`` is the sample's own gear when it lies in ``gear_range``,
+    NULL side counts as 0.  Steps are summed as whole nanometres, which gives one total in any
+    order: a car that stands still keeps its distance to the last digit, also across a chunk
+    edge.  ``gear`` is the sample's own gear when it lies in ``gear_range``,
     else the last valid gear before it, else the first valid gear after it.
     ``raw_gear`` keeps the original value.
     """
@@ -92,13 +103,8 @@ def distance_and_gear(samples: DataFrame, gear_range: tuple[int, int] = GEAR_RAN
     w = _in_chunk_window()
     running = w.rowsBetween(_UNB, Window.currentRow)
 
-    def axis_step(c: str) -> Column:
-        return F.coalesce(F.col(c) - F.lag(c).over(w), F.lit(0.0))
-
     df = (
-        samples.withColumn(
-            "_step", F.sqrt(axis_step("X") ** 2 + axis_step("Y") ** 2 + axis_step("Z") ** 2)
-        )
+        samples.withColumn("_step", _step(lambda c: F.col(c) - F.lag(c).over(w)))
         .withColumn("_local", F.sum("_step").over(running))
         .withColumn("_gear_ok", F.when(F.col("nGear").between(lo, hi), F.col("nGear")))
         .withColumn("_gear_fill", F.last("_gear_ok", ignorenulls=True).over(running))
@@ -120,18 +126,12 @@ def distance_and_gear(samples: DataFrame, gear_range: tuple[int, int] = GEAR_RAN
     ws = Window.partitionBy(*SERIES).orderBy("chunk")
     before = ws.rowsBetween(_UNB, -1)
 
-    def boundary_step(a: str) -> Column:
-        return F.coalesce(F.col("_first_p")[a] - F.col("_prev_p")[a], F.lit(0.0))
-
     summary = (
         summary.withColumn("_prev_p", F.lag("_last_p").over(ws))
-        .withColumn(
-            "_boundary",
-            F.sqrt(boundary_step("X") ** 2 + boundary_step("Y") ** 2 + boundary_step("Z") ** 2),
-        )
+        .withColumn("_boundary", _step(lambda c: F.col("_first_p")[c] - F.col("_prev_p")[c]))
         .withColumn(
             "_offset",
-            F.coalesce(F.sum(F.col("_boundary") + F.col("_inner")).over(before), F.lit(0.0))
+            F.coalesce(F.sum(F.col("_boundary") + F.col("_inner")).over(before), F.lit(0))
             + F.col("_boundary"),
         )
         .withColumn("_carry_gear", F.last("_last_gear", ignorenulls=True).over(before))
@@ -143,7 +143,7 @@ def distance_and_gear(samples: DataFrame, gear_range: tuple[int, int] = GEAR_RAN
     ctx = F.try_element_at(F.col("_series_ctx"), F.col("driver_code"))
     return (
         df.join(packed, PART, "left")
-        .withColumn("relative_distance", ctx["_offset"] + F.col("_local"))
+        .withColumn("relative_distance", (ctx["_offset"] + F.col("_local")) / NANOMETRES)
         .withColumn("raw_gear", F.col("nGear"))
         .withColumn(
             "gear",
@@ -170,75 +170,46 @@ def running_position(
     maximum in the band is its last sample at or before ``t + band``, provided that sample
     is no earlier than ``t - band``.
 
-    Each distinct instant of a chunk probes every car present in that chunk (cars in a race
-    are a bounded field); a sort per car finds the probe's last sample, and a sort per
-    instant counts the maxima above each sample.  Samples within ``band`` of a chunk edge
-    are lent to the neighbouring chunk so that every band is complete; only they move.
+    Every sample is in its chunk twice: once at its own time, where it becomes its car's
+    latest, and once at ``t + band``, where it is compared with the latest of every car.  One
+    sort by time and one running window per chunk do both.  The window has a slot for each
+    driver code, of which all seasons together know some dozens.  Samples within ``band`` of
+    a chunk edge are lent to the neighbouring chunk so that every band is complete.
     Input: chunked samples with ``relative_distance``; output adds ``position``.
     """
-    base = samples.select(
-        *PART, "driver_code", "seq", F.col("SessionTime").alias("_t"),
+    cars = sorted(row[0] for row in samples.select("driver_code").distinct().collect() if row[0] is not None)
+    passing = samples.select(
+        *PART,
+        F.col("driver_code").alias("_car"),
+        F.col("SessionTime").alias("_time"),
+        F.lit(0).alias("_asks"),
+        F.col("seq").alias("_order"),
         F.col("relative_distance").alias("_d"),
     )
     start = F.col("chunk") * F.lit(chunk_us)
-    lend_back = base.where(F.col("_t") < start + F.lit(band_us)).withColumn("chunk", F.col("chunk") - 1)
-    lend_fwd = base.where(F.col("_t") >= start + F.lit(chunk_us - band_us)).withColumn(
-        "chunk", F.col("chunk") + 1
+    back = passing.where(F.col("_time") < start + F.lit(band_us)).withColumn("chunk", F.col("chunk") - 1)
+    ahead = passing.where(F.col("_time") >= start + F.lit(chunk_us - band_us)).withColumn("chunk", F.col("chunk") + 1)
+    asking = samples.withColumns(
+        {"_time": F.col("SessionTime") + F.lit(band_us), "_asks": F.lit(1), "_order": F.col("seq")}
     )
-    lent = lend_back.unionByName(lend_fwd).repartition(*PART)
-    visible = base.unionByName(lent)
-
-    instants = base.select(*PART, "_t").distinct()
-    cars = visible.select(*PART, "driver_code").distinct()
-    probes = instants.join(cars, PART).select(
-        *PART, "driver_code", (F.col("_t") + F.lit(band_us)).alias("_time"),
-        F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("seq"),
-        F.lit(None).cast("double").alias("_d"), F.col("_t").alias("_at"),
-    )
-    events = visible.select(
-        *PART, "driver_code", F.col("_t").alias("_time"), F.lit(0).alias("_kind"), "seq", "_d",
-        F.lit(None).cast("long").alias("_at"),
-    ).unionByName(probes)
-    per_car = Window.partitionBy(*PART, "driver_code").orderBy("_time", "_kind", "seq").rowsBetween(
-        _UNB, Window.currentRow
-    )
-    last_sample = F.last(
-        F.when(F.col("_kind") == 0, F.struct(F.col("_time").alias("u"), F.col("_d").alias("d"))),
-        ignorenulls=True,
-    ).over(per_car)
-    maxima = (
-        events.withColumn("_last", last_sample)
-        .where((F.col("_kind") == 1) & (F.col("_last")["u"] >= F.col("_at") - F.lit(band_us)))
-        .select(
-            *PART, F.col("driver_code"), F.col("_at").alias("_t"), F.col("_last")["d"].alias("_v"),
-            F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("seq"),
-        )
-    )
-    rows = samples.withColumns(
-        {"_t": F.col("SessionTime"), "_v": F.col("relative_distance"), "_kind": F.lit(0)}
-    )
-    ranked = rows.unionByName(maxima.drop("seq"), allowMissingColumns=True)
-    # Both windows keep to the (race, chunk) partitioning: maxima counted up to a row in
-    # (instant, distance descending) order, less those of earlier instants, are the
-    # maxima of the row's own instant strictly above its distance.
-    in_chunk = Window.partitionBy(*PART)
-    upto = F.sum("_kind").over(
-        in_chunk.orderBy("_t", F.col("_v").desc(), "_kind").rowsBetween(_UNB, Window.currentRow)
-    )
-    earlier = F.coalesce(F.sum("_kind").over(in_chunk.orderBy("_t").rangeBetween(_UNB, -1)), F.lit(0))
-    ranked = ranked.withColumn("_above", upto - earlier)
-    if not include_self:
-        own = Window.partitionBy(*PART, "driver_code")
-        own_upto = F.sum("_kind").over(
-            own.orderBy("_t", F.col("_v").desc(), "_kind").rowsBetween(_UNB, Window.currentRow)
+    events = asking.unionByName(passing.unionByName(back).unionByName(ahead), allowMissingColumns=True)
+    so_far = Window.partitionBy(*PART).orderBy("_time", "_asks", "_order").rowsBetween(_UNB, Window.currentRow)
+
+    def latest(car: str) -> Column:
+        own = F.when(F.col("_car") == car, F.struct(F.col("_time").alias("t"), F.col("_d").alias("d")))
+        return F.last(own, ignorenulls=True).over(so_far)
+
+    slots = {f"_slot{i}": latest(car) for i, car in enumerate(cars)}
+    above = F.lit(1)
+    for slot, car in zip(slots, cars, strict=True):
+        counts = (F.col(slot)["t"] >= F.col("_time") - F.lit(2 * band_us)) & (
+            F.col(slot)["d"] > F.col("relative_distance")
         )
-        own_earlier = F.coalesce(F.sum("_kind").over(own.orderBy("_t").rangeBetween(_UNB, -1)), F.lit(0))
-        ranked = ranked.withColumn("_above", F.col("_above") - (own_upto - own_earlier))
-    return (
-        ranked.where(F.col("_kind") == 0)
-        .withColumn("position", (F.col("_above") + 1).cast("int"))
-        .drop("_t", "_v", "_kind", "_above")
-    )
+        if not include_self:
+            counts = counts & (F.col("driver_code") != car)
+        above = above + F.when(counts, 1).otherwise(0)
+    placed = events.withColumns(slots).where("_asks = 1")
+    return placed.select(*samples.columns, above.alias("position"))
 
 
 def lap_intervals(laps: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ WITH s AS (
         WHERE SessionTime IS NOT NULL AND race_year IN (2024, 2025) AND session_type = 'R')
   WHERE rn = 1
 ), steps AS (
-  SELECT *, sqrt(coalesce(x - lag(x) OVER w, 0) ^ 2 + coalesce(y - lag(y) OVER w, 0) ^ 2
-                 + coalesce(z - lag(z) OVER w, 0) ^ 2) AS step,
+  SELECT *, CAST(round(1e9 * sqrt(coalesce(x - lag(x) OVER w, 0) ^ 2 + coalesce(y - lag(y) OVER w, 0) ^ 2
+                 + coalesce(z - lag(z) OVER w, 0) ^ 2)) AS BIGINT) AS step,
          CASE WHEN nGear BETWEEN 0 AND 8 THEN nGear END AS ok_gear
   FROM s WINDOW w AS (PARTITION BY race_year, race_location, session_type, driver_code ORDER BY SessionTime, seq)
 ), d AS (
   SELECT *,
-         sum(step) OVER (PARTITION BY race_year, race_location, session_type, driver_code
+         1e-9 * sum(step) OVER (PARTITION BY race_year, race_location, session_type, driver_code
                          ORDER BY SessionTime, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS relative_distance,
          CAST(coalesce(
            last_value(ok_gear IGNORE NULLS) OVER (PARTITION BY race_year, race_location, session_type, driver_code

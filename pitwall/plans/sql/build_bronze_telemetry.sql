@@ -5,12 +5,12 @@ WITH s AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM car_telemetry WHERE SessionTime IS NOT NULL)
   WHERE rn = 1
 ), steps AS (
-  SELECT *, sqrt(coalesce(x_ - lag(x_) OVER w, 0) ^ 2 + coalesce(y_ - lag(y_) OVER w, 0) ^ 2
-                 + coalesce(z_ - lag(z_) OVER w, 0) ^ 2) AS step
+  SELECT *, CAST(round(1e9 * sqrt(coalesce(x_ - lag(x_) OVER w, 0) ^ 2 + coalesce(y_ - lag(y_) OVER w, 0) ^ 2
+                 + coalesce(z_ - lag(z_) OVER w, 0) ^ 2)) AS BIGINT) AS step
   FROM s
   WINDOW w AS (PARTITION BY race_year, race_location, session_type, driver_code ORDER BY SessionTime, seq)
 ), d AS (
-  SELECT *, sum(step) OVER (PARTITION BY race_year, race_location, session_type, driver_code
+  SELECT *, 1e-9 * sum(step) OVER (PARTITION BY race_year, race_location, session_type, driver_code
                             ORDER BY SessionTime, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
               AS relative_distance
   FROM steps

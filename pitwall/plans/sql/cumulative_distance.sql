@@ -8,13 +8,13 @@ WITH s AS (
         FROM car_telemetry WHERE SessionTime IS NOT NULL)
   WHERE rn = 1
 ), steps AS (
-  SELECT *, sqrt(coalesce(X - lag(X) OVER w, 0) ^ 2 + coalesce(Y - lag(Y) OVER w, 0) ^ 2
-                 + coalesce(Z - lag(Z) OVER w, 0) ^ 2) AS step
+  SELECT *, CAST(round(1e9 * sqrt(coalesce(X - lag(X) OVER w, 0) ^ 2 + coalesce(Y - lag(Y) OVER w, 0) ^ 2
+                 + coalesce(Z - lag(Z) OVER w, 0) ^ 2)) AS BIGINT) AS step
   FROM s
   WINDOW w AS (PARTITION BY race_year, race_location, session_type, driver_code ORDER BY SessionTime, seq)
 )
 SELECT seq, race_year, race_location, session_type, driver_code,
-       sum(step) OVER (PARTITION BY race_year, race_location, session_type, driver_code
+       1e-9 * sum(step) OVER (PARTITION BY race_year, race_location, session_type, driver_code
                        ORDER BY SessionTime, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          AS relative_distance
 FROM steps

@@ -61,12 +61,14 @@ def ensure_worker_imports(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    It is read from the session.  Only a session without the setting (a local test run)
-    gets a private folder, set once for that session.
+    It is read from the session.  Only a local session without the setting gets a private
+    folder, set once for that session; executors of a cluster could not share one.
     """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = tempfile.mkdtemp(prefix="pitwall-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)

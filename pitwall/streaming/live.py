@@ -408,6 +408,10 @@ def live_radio(
 # ---------------------------------------------------------------------------------------
 
 
+#: Nulls stay, and times keep their microseconds.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def lap_messages(new_laps: DataFrame) -> DataFrame:
     """One message per new lap: a stable key and the JSON body of its full lap record."""
     key = F.concat_ws(
@@ -427,7 +431,7 @@ def lap_messages(new_laps: DataFrame) -> DataFrame:
         else:
             fields.append(F.col(name))
     body = F.to_json(
-        F.struct(F.col("received_seq"), F.col("timestamp_utc"), *fields), {"ignoreNullFields": "false"}
+        F.struct(F.col("received_seq"), F.col("timestamp_utc"), *fields), JSON_OPTIONS
     )
     return new_laps.select(key.alias("message_key"), body.alias("body"))
 
@@ -440,7 +444,7 @@ def result_elements(new_results: DataFrame) -> DataFrame:
             F.col("race_location").alias("grand_prix"), "session_type", F.col("DriverNumber").alias("driver_number"),
             *[F.col(c) for c in fields],
         ),
-        {"ignoreNullFields": "false"},
+        JSON_OPTIONS,
     )
     return new_results.select(*RACE, "DriverNumber", element.alias("element"))
 

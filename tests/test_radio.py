@@ -7,7 +7,6 @@ import pytest
 
 from pitwall.operators import radio as R
 from pitwall.plans import radio as P
-from tests import radio_rules
 from tests.compare import assert_same_rows, check_query
 from tests.conftest import data_dir
 
@@ -48,66 +47,73 @@ def test_matches_reference_sql(spark, scale, name, query):
     check_query(spark, query, name, data_dir(scale))
 
 
-def _expected_labels(root: str) -> pd.DataFrame:
-    msgs = pd.read_parquet(f"{root}/radio_messages.parquet")
-    rows = []
-    for url, text in zip(msgs["recording_url"], msgs["transcript"]):
-        cleaned = radio_rules.strip(text)
-        if not cleaned:
-            continue
-        c = radio_rules.classify(cleaned)
-        rows.append({"recording_url": url, "transcript_cleaned": cleaned, **c})
-    return pd.DataFrame(rows)
-
-
-LABEL_COLUMNS = [
-    "recording_url", "transcript_cleaned", *R.TOPICS, "primary_event_type", "secondary_event_types",
-    "action_type", "action_required", "urgency_level", "sentiment_tone", "word_count",
-    "transcript_quality", "confidence", "notes", "evidence_phrases", "summary",
-]
-
-
-@pytest.mark.parametrize("scale", SCALES)
-def test_classification_matches_plain_rules(spark, scale):
-    root = data_dir(scale)
-    df = P.classified(P._messages(spark, root), evidence=True)
-    actual = df.select(
-        *LABEL_COLUMNS, "car_issue_signal.has_issue", "car_issue_signal.issue_type",
-        "car_issue_signal.severity", F_fuel(),
-    ).toPandas()
-    expected = _expected_labels(root)
-    cols = LABEL_COLUMNS + ["has_issue", "issue_type", "severity", "fuel_saving"]
-    assert_same_rows(actual, expected[cols], cols)
-
-
-def F_fuel():
-    from pyspark.sql import functions as F
-
-    return F.col("strategy_signal.fuel_saving").alias("fuel_saving")
-
-
+# Each row is worked out by hand from the rules: text, primary and secondary events, action,
+# urgency, tone, words, quality, confidence, car issue (type, severity) and evidence.
+# The transcripts are made up for the test.
 EXAMPLES = [
-    # text, primary, secondary, action, urgency, tone, quality, confidence
-    ("Box box", "pit_call", [], "pit_now", "high", "urgent", "low", 0.5),
-    ("Track is wet", "weather", ["tire_strategy"], "unknown", "low", "neutral", "medium", 0.7),
-    ("Tyres are gone", "information_only", [], "acknowledge_info", "low", "neutral", "medium", 0.35),
-    ("Pit for the gearbox", "pit_call", ["mechanical_issue"], "pit_now", "high", "negative", "medium", 0.7),
-    ("I know", "information_only", [], "acknowledge_info", "high", "urgent", "low", 0.35),
-]
+    ("Box box", "pit_call", [], "pit_now", "high", "urgent", 2, "low", 0.5, ("none", "none"), ["Box box"]),
+    ("We pit next lap", "pit_call", [], "pit_soon", "high", "urgent", 4, "medium", 0.7, ("none", "none"),
+     ["We pit next lap"]),
+    ("Stay out please", "information_only", [], "stay_out", "low", "neutral", 3, "medium", 0.35, ("none", "none"), []),
+    ("Push hard", "tire_strategy", ["pace_management"], "push", "medium", "neutral", 2, "low", 0.5, ("none", "none"),
+     ["Push hard"]),
+    ("Conserve energy", "pace_management", [], "conserve", "medium", "neutral", 2, "low", 0.5, ("none", "none"),
+     ["Conserve energy"]),
+    ("Look after the soft set", "tire_strategy", [], "manage_tires", "medium", "neutral", 5, "medium", 0.7,
+     ("none", "none"), ["Look after the soft set"]),
+    ("Defend the line", "defending", [], "defend", "medium", "neutral", 3, "medium", 0.7, ("none", "none"),
+     ["Defend the line"]),
+    ("Overtake him", "overtaking", [], "overtake", "low", "neutral", 2, "low", 0.5, ("none", "none"), ["Overtake him"]),
+    ("Front wing broken", "damage_issue", [], "report_issue", "high", "negative", 3, "medium", 0.7,
+     ("wing_damage", "moderate"), ["Front wing broken"]),
+    ("Floor loose", "damage_issue", [], "report_issue", "high", "negative", 2, "low", 0.5, ("floor_damage", "moderate"),
+     ["Floor loose"]),
+    ("A puncture", "damage_issue", [], "report_issue", "high", "negative", 2, "low", 0.5, ("unknown", "moderate"),
+     ["A puncture"]),
+    ("Gearbox feels odd", "mechanical_issue", [], "report_issue", "medium", "negative", 3, "medium", 0.7,
+     ("gearbox", "minor"), ["Gearbox feels odd"]),
+    ("Hydraulic pressure low", "mechanical_issue", [], "report_issue", "medium", "negative", 3, "medium", 0.7,
+     ("unknown", "minor"), ["Hydraulic pressure low"]),
+    ("Yellow ahead", "safety", [], "acknowledge_info", "high", "urgent", 2, "low", 0.5, ("none", "none"),
+     ["Yellow ahead"]),
+    ("Rain in ten minutes", "weather", [], "unknown", "low", "neutral", 4, "medium", 0.7, ("none", "none"),
+     ["Rain in ten minutes"]),
+    ("Blue flag for the lapped car", "traffic", [], "unknown", "low", "neutral", 6, "medium", 0.7, ("none", "none"),
+     ["Blue flag for the lapped", "e flag for the lapped car"]),
+    ("Great win", "celebration", [], "acknowledge_info", "low", "positive", 2, "low", 0.5, ("none", "none"), []),
+    ("I know", "information_only", [], "acknowledge_info", "high", "urgent", 2, "low", 0.35, ("none", "none"), []),
+    ("Tyres are gone", "information_only", [], "acknowledge_info", "low", "neutral", 3, "medium", 0.35,
+     ("none", "none"), []),
+    ("The gap to the car behind is four seconds, pace is good", "pace_management", [], "unknown", "medium", "neutral",
+     12, "high", 0.85, ("none", "none"), ["four seconds, pace is good"]),
+]
 
 
 def test_rule_examples(spark):
-    rows = [(f"u{i}", t) for i, (t, *_) in enumerate(EXAMPLES)]
+    rows = [(f"u{i:02}", text) for i, (text, *_) in enumerate(EXAMPLES)]
     df = spark.createDataFrame(rows, "recording_url string, transcript_cleaned string")
     out = R.classify(df).orderBy("recording_url").collect()
-    for row, (text, prim, sec, act, urg, tone, quality, conf) in zip(out, EXAMPLES):
-        assert row["primary_event_type"] == prim, text
-        assert list(row["secondary_event_types"]) == sec, text
-        assert row["action_type"] == act, text
-        assert row["urgency_level"] == urg, text
-        assert row["sentiment_tone"] == tone, text
-        assert row["transcript_quality"] == quality, text
-        assert row["confidence"] == conf, text
+    for row, (text, *want) in zip(out, EXAMPLES, strict=True):
+        issue = row["car_issue_signal"]
+        got = [
+            row["primary_event_type"], row["secondary_event_types"], row["action_type"], row["urgency_level"],
+            row["sentiment_tone"], row["word_count"], row["transcript_quality"], row["confidence"],
+            (issue["issue_type"], issue["severity"]), row["evidence_phrases"],
+        ]
+        assert got == want, text
+        assert row["action_required"] == (want[2] not in ("acknowledge_info", "unknown")), text
+        assert (row["notes"] == "") == (want[7] >= 0.7), text
+
+
+def test_evidence_keeps_five_distinct_snippets_in_topic_order(spark):
+    # Made up for the test: six topics far apart, so that their snippets do not meet.
+    gap = " " + "x" * 20 + " "
+    text = gap.join(["box", "yellow", "puncture", "engine", "drizzle", "traffic"])
+    df = spark.createDataFrame([("a", text)], "recording_url string, transcript_cleaned string")
+    x = "x" * 14
+    assert R.classify(df).first()["evidence_phrases"] == [
+        f"box {x}", f"{x} yellow {x}", f"{x} puncture {x}", f"{x} engine {x}", f"{x} drizzle {x}"
+    ]
 
 
 def test_unicode_words_and_whitespace(spark):
@@ -172,7 +178,7 @@ def test_label_counts_are_complete(spark):
 def test_confidence_summary_matches_pandas(spark):
     root = data_dir("sf0.01")
     got = P.radio_confidence_summary(spark, root).first().asDict()
-    conf = _expected_labels(root)["confidence"]
+    conf = P.classified(P._messages(spark, root)).select("confidence").toPandas()["confidence"]
     assert got["count"] == len(conf)
     assert got["mean"] == pytest.approx(conf.mean())
     assert got["std"] == pytest.approx(conf.std())

@@ -55,6 +55,45 @@ def test_position_without_own_samples(spark):
     assert got == {1: 1, 2: 1, 3: 2, 4: 2}
 
 
+def test_distance_and_position_of_cars_that_stop_at_chunk_edges(spark):
+    """Cars that now move, now stand over a minute's edge, against a plain walk along each car."""
+    import math
+    import random
+
+    from pitwall.operators import series as S
+
+    draw, rows, cars = random.Random(3), [], [f"C{i:02}" for i in range(12)]
+    for car in cars:
+        x = t = 0
+        moving = True
+        while t < 240_000_000:
+            if draw.random() < 0.08:
+                moving = not moving
+            x += draw.uniform(5, 70) if moving else 0
+            rows.append((len(rows), 2024, "X", "R", car, t, x, x / 3, 1.0, 3))
+            t += draw.choice([700_000, 1_000_000, 1_000_000, 1_090_000])
+    df = spark.createDataFrame(
+        rows,
+        "seq long, race_year int, race_location string, session_type string, driver_code string, "
+        "SessionTime long, X double, Y double, Z double, nGear int",
+    )
+    got = S.running_position(S.distance_and_gear(S.usable_samples(df))).collect()
+    got = {r["seq"]: (r["relative_distance"], r["position"]) for r in got}
+    walked, total, last = {}, 0, None
+    for seq, *_, car, t, x, y, _z, _gear in rows:
+        total = 0 if last is None or last[0] != car else total + round(math.dist((x, y), last[1:]) * 1e9)
+        last = (car, x, y)
+        walked[seq] = (car, t, total)
+    assert len(got) == len(rows)
+    for seq, (_, t, d) in walked.items():
+        near = {}
+        for car, u, e in walked.values():
+            if abs(u - t) <= 1_000_000:
+                near[car] = max(near.get(car, 0), e)
+        assert math.isclose(got[seq][0], d / 1e9, abs_tol=1e-6)
+        assert got[seq][1] == 1 + sum(e > d for e in near.values()), seq
+
+
 def test_skipped_races_reasons(spark):
     tel = spark.createDataFrame(
         [(1, 2024, "A", "R", "X", 0), (2, 2024, "B", "R", "X", 0), (3, 2024, "C", "R", "X", 0)],
