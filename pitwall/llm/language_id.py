@@ -96,8 +96,10 @@ class LanguageModel:
 
     def languages(self, texts: list[bytes]) -> list[list]:
         """Language, its probability, and whether it is ambiguous, of each text."""
+        if not self.names:
+            return [["und"] * len(texts), [0.0] * len(texts), [True] * len(texts)]
         best, chance = self.predict(np.array([profile(text) for text in texts]))
-        letters = [bool(self.names) and _LETTER.search(text.decode(errors="replace")) is not None for text in texts]
+        letters = [_LETTER.search(text.decode(errors="replace")) is not None for text in texts]
         named = [self.names[b] if ok else "und" for b, ok in zip(best.tolist(), letters, strict=True)]
         score = [c if ok else 0.0 for c, ok in zip(chance.tolist(), letters, strict=True)]
         return [named, score, [s < SURE_AT for s in score]]

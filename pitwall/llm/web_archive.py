@@ -84,9 +84,8 @@ def _read(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                raw = pa.BufferReader(content.as_buffer())
-                packed = raw.read(2) == b"\x1f\x8b"
-                raw.seek(0)
+                raw = io.BytesIO(content.as_buffer())
+                packed = raw.getbuffer()[:2] == b"\x1f\x8b"
                 rows, size = [], 0
                 for row in parse(io.BufferedReader(gzip.GzipFile(fileobj=raw)) if packed else raw):
                     rows.append((name, *row))
