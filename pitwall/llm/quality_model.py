@@ -67,7 +67,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_label: int =
     label every text scores one half.
     """
     chosen = training_share(labels.select("doc_id", "quality"), F.col("quality"), rows_per_label)
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by the sample
     rows = map_texts(texts, _statistics, "x array<double>", keep=["doc_id", "quality"]).orderBy("doc_id", "quality").collect()
     x = np.array([r["x"] for r in rows]) if rows else np.zeros((0, len(statistics(b""))))
     return BoostedTrees().fit(x, np.array([r["quality"] for r in rows], float))
