@@ -265,10 +265,10 @@ def gold_features(
 
 
 def write_gold(gold: DataFrame, path: str) -> None:
-    """Write the feature table partitioned by session type and driver; reruns replace only those."""
+    """Write the feature table partitioned by race and driver; a rerun replaces only what it writes."""
     from pitwall.sources.sinks import write_layer
 
-    write_layer(gold, path, ["session_type", "driver_code"])
+    write_layer(gold, path, SERIES)
 
 
 def vocabulary_values(vocab: DataFrame) -> dict[str, list[str]]:

@@ -300,8 +300,8 @@ def write_recordings(recordings: DataFrame, path: str) -> bool:
 
 
 def write_radio_silver(events: DataFrame, path: str, report_path: str | None = None) -> None:
-    """Radio silver: the flat event table by year, and optionally the nested count report."""
-    write_layer(events, path, ["year"])
+    """Radio silver: the flat event table by year and session, and optionally the nested count report."""
+    write_layer(events, path, ["year", "session_key"])
     if report_path is not None:
         write_text_document(event_report(events), "report", report_path)
 

@@ -14,7 +14,7 @@ is split by AQE when one caption dominates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import ascii_only, iso_instant, life_score, local_date_part, mean_half_even
@@ -70,39 +70,52 @@ def resolve_alias(df: DataFrame, roster: DataFrame, name_col: str = "fullName")
     return df.join(alias_codes(roster), F.lower(F.col(name_col)) == F.col("alias"), "inner").drop("alias")
 
 
-def caption_polarity(captions: DataFrame, lexicon: DataFrame, caption_col: str = "clean_caption") -> DataFrame:
-    """Polarity in [-1, 1] of each distinct caption; 0 without a lexicon word.
+def polarity(lexicon: DataFrame, caption: Column) -> Column:
+    """Polarity in [-1, 1] of a caption; 0 without a lexicon word.
 
     A word's weight is multiplied by a directly preceding intensifier's weight, and by
     ``NEGATION`` when a negator precedes it directly or just before such an intensifier.
-    Output: ``caption_col`` and ``polarity``.
+    The lexicon, a fixed list of some dozens of words, becomes part of the expression, so
+    captions are scored where they lie.
     """
-    distinct = captions.select(caption_col).distinct()
-    tokens = distinct.select(
-        caption_col, F.posexplode(F.regexp_extract_all(F.lower(F.col(caption_col)), F.lit(TOKEN), 0)).alias("pos", "token")
-    )
-    lex = lexicon.select("token", "kind", "weight").dropDuplicates(["token"])
-    tagged = tokens.join(lex, "token", "left")
-    w = Window.partitionBy(caption_col).orderBy("pos")
-    prev_kind, prev_weight = F.lag("kind", 1).over(w), F.lag("weight", 1).over(w)
-    prev2_kind = F.lag("kind", 2).over(w)
-    tagged = tagged.withColumns({"_k1": prev_kind, "_w1": prev_weight, "_k2": prev2_kind})
-    boosted = F.when(F.col("_k1") == "intensifier", F.col("weight") * F.col("_w1")).otherwise(F.col("weight"))
-    negated = (F.col("_k1") == "negator") | ((F.col("_k1") == "intensifier") & (F.col("_k2") == "negator"))
-    value = F.when(negated, boosted * F.lit(NEGATION)).otherwise(boosted)
-    scored = tagged.where(F.col("kind") == "word").groupBy(caption_col).agg(F.avg(value).alias("_mean"))
-    mean = F.col("_mean")
-    clipped = F.when(mean.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), mean)))
-    return distinct.join(scored, caption_col, "left").select(
-        caption_col, F.coalesce(clipped, F.lit(0.0)).alias("polarity")
+    words = lexicon.select("token", "kind", "weight").dropDuplicates(["token"]).collect()
+    if not words:
+        return F.lit(0.0)
+    entries = F.create_map(
+        *[c for w in words for c in (F.lit(w["token"]), F.struct(F.lit(w["kind"]).alias("kind"), F.lit(w["weight"]).alias("weight")))]
     )
+    tokens = F.regexp_extract_all(F.lower(F.coalesce(caption, F.lit(""))), F.lit(TOKEN), F.lit(0))
+
+    def weights(known: Column) -> Column:
+        def weigh(word: Column, i: Column) -> Column:
+            before, earlier = F.get(known, i - 1), F.get(known, i - 2)
+            strong = F.coalesce(before["kind"] == "intensifier", F.lit(False))
+            negated = (before["kind"] == "negator") | (strong & (earlier["kind"] == "negator"))
+            weight = word["weight"] * F.when(strong, before["weight"]).otherwise(1.0)
+            return F.when(word["kind"] == "word", weight * F.when(negated, F.lit(NEGATION)).otherwise(1.0))
+
+        return F.array_compact(F.transform(known, weigh))
+
+    def mean(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / F.nullif(F.size(values), F.lit(0))
+
+    # A one-element array names a value, so that each step is worked out once per caption.
+    named = F.transform(F.array(F.transform(tokens, lambda t: F.try_element_at(entries, t))), weights)
+    score = F.element_at(F.transform(named, mean), 1)
+    return F.when(score.isNull(), 0.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), score)))
+
+
+def caption_polarity(captions: DataFrame, lexicon: DataFrame, caption_col: str = "clean_caption") -> DataFrame:
+    """``caption_col`` and ``polarity`` of each distinct caption."""
+    distinct = captions.select(caption_col).distinct()
+    return distinct.withColumn("polarity", polarity(lexicon, F.col(caption_col)))
 
 
 def scored_posts(profiles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Posts with ``clean_caption``, ``polarity`` and the rounded per-post ``life_score``."""
     posts = explode_posts(profiles).withColumn("clean_caption", ascii_only("caption"))
-    polarity = caption_polarity(posts, lexicon)
-    return posts.join(polarity, "clean_caption", "left").withColumn("life_score", life_score("polarity", "likes"))
+    posts = posts.withColumn("polarity", polarity(lexicon, F.col("clean_caption")))
+    return posts.withColumn("life_score", life_score("polarity", "likes"))
 
 
 def monthly_scores(posts: DataFrame, roster: DataFrame) -> DataFrame:

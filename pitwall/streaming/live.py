@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -436,6 +436,12 @@ def lap_messages(new_laps: DataFrame) -> DataFrame:
     return new_laps.select(key.alias("message_key"), body.alias("body"))
 
 
+def radio_messages(events: DataFrame) -> DataFrame:
+    """One message per classified recording: its URL as key and the event as JSON body."""
+    body = F.to_json(F.struct(*events.columns), JSON_OPTIONS)
+    return events.select(F.col("recording_url").alias("message_key"), body.alias("body"))
+
+
 def result_elements(new_results: DataFrame) -> DataFrame:
     """One JSON object per new result row, as it is placed in a dashboard array."""
     fields = [c for c in new_results.columns if c not in RACE + ["DriverNumber"]]
@@ -449,24 +455,26 @@ def result_elements(new_results: DataFrame) -> DataFrame:
     return new_results.select(*RACE, "DriverNumber", element.alias("element"))
 
 
-def size_limited_batches(items: list[str], limit: int = MESSAGE_BYTES_LIMIT, overhead: int = 2) -> list[list[str]]:
-    """Split messages into consecutive batches whose encoded size stays within ``limit``.
+def size_limited_batches(
+    items: Iterable[str], limit: int = MESSAGE_BYTES_LIMIT, overhead: int = 2
+) -> Iterator[list[str]]:
+    """Consecutive batches of messages whose encoded size stays within ``limit``.
+
+    Each batch is handed on before the next message is read.
 
     A single message larger than the limit is sent alone.
     """
-    batches: list[list[str]] = []
     current: list[str] = []
     size = overhead
     for item in items:
         n = len(item.encode("utf-8")) + 1
         if current and size + n > limit:
-            batches.append(current)
+            yield current
             current, size = [], overhead
         current.append(item)
         size += n
     if current:
-        batches.append(current)
-    return batches
+        yield current
 
 
 def _send_with_retry(send: Callable[[list[str]], None], batch: list[str], attempts: int = SEND_ATTEMPTS) -> None:
@@ -488,8 +496,7 @@ def partition_publisher(send: Callable[[list[str]], None], column: str, limit: i
     """
 
     def publish(rows) -> None:
-        items = [row[column] for row in rows]
-        for batch in size_limited_batches(items, limit):
+        for batch in size_limited_batches((row[column] for row in rows), limit):
             _send_with_retry(send, batch)
 
     return publish
@@ -557,24 +564,25 @@ def land_raw(messages: DataFrame, path: str, checkpoint: str, trigger: dict | No
 def run_available(stream: DataFrame, spark: SparkSession, name: str, mode: str = "append") -> DataFrame:
     """Run ``stream`` over everything available now and return all rows it emitted.
 
-    Output goes to Parquet under the shared checkpoint folder with a ``batch_id`` column;
-    the checkpoint beside it makes a rerun of the same location resume, not repeat.
+    Output goes to Parquet under the shared checkpoint folder, one partition per
+    ``batch_id``; a batch that is replayed replaces its own partition.
     """
     base = new_checkpoint_location(spark, name)
     out = f"{base}/out"
 
+    written = []
+
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+        batch_df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        written.append(batch_id)
 
     query = (
         stream.writeStream.foreachBatch(each_batch).outputMode(mode)
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], stream.schema.add("batch_id", T.LongType()))
+    schema = T.StructType([*stream.schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(out) if written else spark.createDataFrame([], schema)
 
 
 def latest_per_key(emitted: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:

@@ -191,7 +191,7 @@ def test_radio_stream_classifies_each_url_once(spark):
 
 def test_size_limited_batches():
     items = ["x" * 400_000, "y" * 400_000, "z" * 400_000, "w" * 10]
-    batches = live.size_limited_batches(items)
+    batches = list(live.size_limited_batches(items))
     assert [len(b) for b in batches] == [2, 2]
     assert all(sum(len(i) + 1 for i in b) + 2 <= live.MESSAGE_BYTES_LIMIT for b in batches)
 
@@ -238,3 +238,26 @@ def test_new_laps_with_event_time_bound(spark):
     batch = live.first_deliveries(live.new_lap_rows(read_table(spark, root, "lap_times")), live.NEW_LAP_KEYS)
     cols = [*live.NEW_LAP_KEYS, "received_seq"]
     assert_same_rows(emitted.select(*cols).toPandas(), batch.select(*cols).toPandas(), cols)
+
+
+def test_radio_events_are_published_once_across_a_restart(spark, tmp_path):
+    """A file sink stands in for the bus; the recordings are made up for the test."""
+    schema = "recording_url string, action_type string"
+    sent, source = tmp_path / "sent", tmp_path / "events"
+    sent.mkdir()
+    folder = str(sent)
+
+    def send(batch):
+        import uuid
+
+        with open(f"{folder}/{uuid.uuid4().hex}", "w") as file:
+            file.write("\n".join(batch))
+
+    for urls in (["a", "b"], ["c"]):
+        spark.createDataFrame([(u, "push") for u in urls], schema).write.mode("append").parquet(str(source))
+        messages = live.radio_messages(spark.readStream.schema(schema).parquet(str(source)))
+        query = live.publish_stream(messages, {"kind": "bus", "send": send}, str(tmp_path / "ckpt"), {"availableNow": True})
+        query.awaitTermination()
+    bodies = [json.loads(line) for file in sent.iterdir() for line in file.read_text().splitlines()]
+    assert sorted(b["recording_url"] for b in bodies) == ["a", "b", "c"]
+    assert {b["action_type"] for b in bodies} == {"push"}
