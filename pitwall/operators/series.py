@@ -178,32 +178,35 @@ def running_position(
     Input: chunked samples with ``relative_distance``; output adds ``position``.
     """
     cars = sorted(row[0] for row in samples.select("driver_code").distinct().collect() if row[0] is not None)
-    passing = samples.select(
-        *PART,
-        F.col("driver_code").alias("_car"),
-        F.col("SessionTime").alias("_time"),
-        F.lit(0).alias("_asks"),
-        F.col("seq").alias("_order"),
-        F.col("relative_distance").alias("_d"),
+    t, start = F.col("SessionTime"), F.col("chunk") * F.lit(chunk_us)
+    # 0 asks for the position, 1 passes by, 2 and 3 pass by in the chunk before and after.
+    roles = F.array(
+        F.lit(0),
+        F.lit(1),
+        F.when(t < start + F.lit(band_us), 2),
+        F.when(t >= start + F.lit(chunk_us - band_us), 3),
     )
-    start = F.col("chunk") * F.lit(chunk_us)
-    back = passing.where(F.col("_time") < start + F.lit(band_us)).withColumn("chunk", F.col("chunk") - 1)
-    ahead = passing.where(F.col("_time") >= start + F.lit(chunk_us - band_us)).withColumn("chunk", F.col("chunk") + 1)
-    asking = samples.withColumns(
-        {"_time": F.col("SessionTime") + F.lit(band_us), "_asks": F.lit(1), "_order": F.col("seq")}
+    role = F.col("_role")
+    events = samples.withColumn("_role", F.explode(F.array_compact(roles))).withColumns(
+        {
+            "_asks": (role == 0).cast("int"),
+            "_time": F.when(role == 0, t + F.lit(band_us)).otherwise(t),
+            "_in": F.col("chunk") + F.when(role == 2, -1).when(role == 3, 1).otherwise(0),
+            "_car": F.when(role > 0, F.col("driver_code")),
+            "_d": F.col("relative_distance"),
+        }
     )
-    events = asking.unionByName(passing.unionByName(back).unionByName(ahead), allowMissingColumns=True)
-    so_far = Window.partitionBy(*PART).orderBy("_time", "_asks", "_order").rowsBetween(_UNB, Window.currentRow)
+    so_far = Window.partitionBy(*RACE, "_in").orderBy("_time", "_asks", "seq").rowsBetween(_UNB, Window.currentRow)
 
-    def latest(car: str) -> Column:
-        own = F.when(F.col("_car") == car, F.struct(F.col("_time").alias("t"), F.col("_d").alias("d")))
-        return F.last(own, ignorenulls=True).over(so_far)
+    def latest(car: str, value: str) -> Column:
+        return F.last(F.when(F.col("_car") == car, F.col(value)), ignorenulls=True).over(so_far)
 
-    slots = {f"_slot{i}": latest(car) for i, car in enumerate(cars)}
+    # Plain numbers, not structs, keep the window's running state cheap to update.
+    slots = {f"{v}{i}": latest(car, v) for i, car in enumerate(cars) for v in ("_time", "_d")}
     above = F.lit(1)
-    for slot, car in zip(slots, cars, strict=True):
-        counts = (F.col(slot)["t"] >= F.col("_time") - F.lit(2 * band_us)) & (
-            F.col(slot)["d"] > F.col("relative_distance")
+    for i, car in enumerate(cars):
+        counts = (F.col(f"_time{i}") >= F.col("_time") - F.lit(2 * band_us)) & (
+            F.col(f"_d{i}") > F.col("relative_distance")
         )
         if not include_self:
             counts = counts & (F.col("driver_code") != car)
