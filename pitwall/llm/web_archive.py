@@ -31,7 +31,7 @@ ARC_FIELDS = {
         "URL", "IP-address", "Archive-date", "Content-type", "Result-code",
         "Checksum", "Location", "Offset", "Filename", "Archive-length",
     ],
-}
+}
 
 #: Octets of records handed back to Spark at once.
 BATCH_BYTES = 4 << 20
@@ -111,7 +111,7 @@ def _arc_rows(file: BinaryIO) -> Iterator[tuple]:
         yield (
             number, header.get("URL", ""), header.get("IP-address", ""), header.get("Archive-date", ""),
             header.get("Content-type", ""), http, payload, sha1(payload), sha1(content), sha1(http),
-        )
+        )
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
@@ -204,7 +204,7 @@ def _warc_rows(file: BinaryIO) -> Iterator[tuple]:
             header.get("warc-record-id"), header.get("warc-type"), header.get("warc-date"),
             header.get("warc-target-uri"), header.get("warc-refers-to"),
             (header.get("warc-payload-digest") or "").removeprefix("sha1:"), http, payload,
-        )
+        )
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

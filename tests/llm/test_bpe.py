@@ -31,7 +31,7 @@ def test_odd_texts(pair):
         ["", " ", "  ", "a  b", "a \n b", "aaaaaaaaaaaaa aaaa", "it's  we'll 'S", "<|endoftext|>", " <|endoftext|> x",
          "x <|endoftext|><|endoftext|>", "x y  z", "\x1c \x1c\x1f a", "é́ 漢字 🙂🙂", "a\r\n\r\n b\t", "1234 56७",
          "end ", "   a", "\x00 \x85 b", "ab" * 3000],
-    )
+    )
 
 
 @settings(max_examples=300, deadline=None)

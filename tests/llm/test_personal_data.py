@@ -12,7 +12,7 @@ FORMS = [
     r"\+[0-9][\x20().0-9-]+[0-9]",
 ]
 PIECES = ["a", "me", "@", "x.org", ".", "-", "+", "%", " ", "  ", "é", "\n", "4111 1111 1111 1111", "4111-1111-1111-1112",
-          "10.0.0.1", "1.2.3", "999", "0", "7", "+1 (555) 010-2345", "(", ")", "b@c.d+e@f.gh"]
+          "10.0.0.1", "1.2.3", "999", "0", "7", "+1 (555) 010-2345", "(", ")", "b@c.d+e@f.gh"]
 
 
 def passes(kind, value):

@@ -44,7 +44,7 @@ def test_round_trip(spark, tmp_path):
     got = {r["url"]: r for r in read_warc(spark, str(tmp_path / "warc")).collect()}
     assert {u: r["record_type"] for u, r in got.items()} == {
         "http://a/1": "response", "dns:a": "resource", "http://a/2": "response", "http://b/1": "revisit", "http://b/2": "revisit",
-    }
+    }
     assert bytes(got["http://a/1"]["payload"]) == body and bytes(got["http://a/1"]["http"]) == HTTP
     assert got["http://b/1"]["payload_digest"] == sha1(body) and got["http://b/1"]["refers_to"] == got["http://a/1"]["record_id"]
     assert got["http://b/2"]["refers_to"] == got["http://a/2"]["record_id"]
