@@ -86,7 +86,7 @@ EXAMPLES = [
      ("none", "none"), []),
     ("The gap to the car behind is four seconds, pace is good", "pace_management", [], "unknown", "medium", "neutral",
      12, "high", 0.85, ("none", "none"), ["four seconds, pace is good"]),
-]
+]
 
 
 def test_rule_examples(spark):
@@ -99,7 +99,7 @@ def test_rule_examples(spark):
             row["primary_event_type"], row["secondary_event_types"], row["action_type"], row["urgency_level"],
             row["sentiment_tone"], row["word_count"], row["transcript_quality"], row["confidence"],
             (issue["issue_type"], issue["severity"]), row["evidence_phrases"],
-        ]
+        ]
         assert got == want, text
         assert row["action_required"] == (want[2] not in ("acknowledge_info", "unknown")), text
         assert (row["notes"] == "") == (want[7] >= 0.7), text
@@ -113,7 +113,7 @@ def test_evidence_keeps_five_distinct_snippets_in_topic_order(spark):
     x = "x" * 14
     assert R.classify(df).first()["evidence_phrases"] == [
         f"box {x}", f"{x} yellow {x}", f"{x} puncture {x}", f"{x} engine {x}", f"{x} drizzle {x}"
-    ]
+    ]
 
 
 def test_unicode_words_and_whitespace(spark):
