@@ -22,7 +22,7 @@ from pitwall.functions.columns import bool_as_int, round_half_even
 from pitwall.plans import radio as radio_plan
 from pitwall.plans import social as social_plan
 from pitwall.plans import telemetry
-from pitwall.sources.tables import read_table
+from pitwall.sources.tables import read_table, scan_layer
 
 RACE = list(RACE_KEYS)
 SERIES = RACE + ["driver_code"]
@@ -271,6 +271,21 @@ def write_gold(gold: DataFrame, path: str) -> None:
     write_layer(gold, path, SERIES)
 
 
+def stored_vocabulary(silver: DataFrame, path: str) -> dict[str, list[str]]:
+    """The vocabulary stored at ``path``; the first run makes and stores it.
+
+    Later runs over other races so get the same gold columns.  A value that it lacks gives zeros in
+    every column; for new values, store a new vocabulary elsewhere and build gold again.
+    """
+    spark = silver.sparkSession
+    schema = "feature string, value string, column_name string, rows long"
+    stored = scan_layer(spark, path, schema)
+    if stored.isEmpty():
+        category_vocabulary(silver).write.mode("overwrite").parquet(path)
+        stored = scan_layer(spark, path, schema)
+    return vocabulary_values(stored)
+
+
 def vocabulary_values(vocab: DataFrame) -> dict[str, list[str]]:
     """The stored vocabulary as lists of values per feature (a small metadata table)."""
     rows = vocab.select("feature", "value").orderBy("feature", "value").collect()

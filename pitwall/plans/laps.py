@@ -134,6 +134,33 @@ def standings_by_lap(laps: DataFrame) -> DataFrame:
     )
 
 
+def tyre_stints(laps: DataFrame) -> DataFrame:
+    """Per driver and tyre stint: its laps, compound, mean lap time and time lost per lap of tyre age.
+
+    Of a lap's deliveries only the latest counts.  Times come from clean laps alone (accurate,
+    not deleted, with a time and a tyre age).  ``loss_per_lap`` is the least-squares slope of
+    lap time over tyre age, NULL where the age never changes.
+    """
+    columns = ["Stint", "Compound", "LapTime", "TyreLife", "IsAccurate", "Deleted"]
+    stints = final_deliveries(laps, columns).where(F.col("Stint").isNotNull())
+    clean = (
+        F.coalesce(F.col("IsAccurate"), F.lit(False)) & ~F.coalesce(F.col("Deleted"), F.lit(False))
+        & F.col("LapTime").isNotNull() & F.col("TyreLife").isNotNull()
+    )
+    timed = stints.withColumns(
+        {"_seconds": F.when(clean, seconds_from_micros("LapTime")), "_age": F.when(clean, F.col("TyreLife"))}
+    )
+    return timed.groupBy(*RACE, "Driver", "Stint").agg(
+        F.min("LapNumber").alias("first_lap"),
+        F.max("LapNumber").alias("last_lap"),
+        F.count("*").alias("laps"),
+        F.when(F.min("Compound") == F.max("Compound"), F.min("Compound")).alias("compound"),
+        F.count("_seconds").alias("clean_laps"),
+        F.avg("_seconds").alias("mean_lap_seconds"),
+        F.when(F.min("_age") < F.max("_age"), F.regr_slope("_seconds", "_age")).alias("loss_per_lap"),
+    )
+
+
 def lap_summary(laps: DataFrame) -> DataFrame:
     """Per race: distinct (driver, lap) pairs recorded, distinct drivers and the last lap number."""
     pairs = numbered_laps(laps).select(*RACE, "Driver", "LapNumber").distinct()
@@ -168,3 +195,7 @@ def standings_by_lap_query(spark: SparkSession, root: str) -> DataFrame:
 
 def lap_summary_query(spark: SparkSession, root: str) -> DataFrame:
     return lap_summary(read_table(spark, root, "lap_times"))
+
+
+def tyre_stints_query(spark: SparkSession, root: str) -> DataFrame:
+    return tyre_stints(read_table(spark, root, "lap_times"))

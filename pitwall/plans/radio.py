@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import grand_prix_from_url, iso_instant, mean_half_even, strip_text
 from pitwall.operators import radio as R
+from pitwall.plans.laps import final_deliveries
 from pitwall.sources.sinks import write_csv, write_json, write_layer, write_text_document
 from pitwall.sources.tables import read_table
 
 RADIO_YEARS = (2024, 2025)  # years the radio silver table keeps
 RACE_SESSION = "Race"  # session type whose recordings and start time the radio jobs use
+SPRINT = "Sprint"  # name of a race session that is a sprint
 UNKNOWN_DRIVER = "UNK"
 
 SIGNAL_COLUMNS = [
@@ -181,6 +183,46 @@ def event_report(events: DataFrame) -> DataFrame:
     return doc.select(F.to_json(F.struct(status.alias("Status"), F.col("Year"))).alias("report"))
 
 
+def silver_report(
+    messages: DataFrame, sessions: DataFrame, roster: DataFrame, session_key: int | None = None
+) -> DataFrame:
+    """One row: the nested event counts of a radio run, and the transcripts it kept and skipped."""
+    report = event_report(radio_events(messages, sessions, roster, session_key=session_key))
+    counts = transcript_counts(messages, session_key).select("kept", "skipped")
+    both = report.unionByName(counts, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in ("report", "kept", "skipped")])
+
+
+def pit_call_outcomes(events: DataFrame, sessions: DataFrame, laps: DataFrame) -> DataFrame:
+    """Every pit call of a race session, the lap it came on and the lap of the stop that followed.
+
+    A driver's laps of one race travel as one short array, so each call looks its laps up in
+    place.  A call before the first lap, or without a later stop, keeps NULLs.
+    """
+    races = sessions.where(F.col("session_type") == RACE_SESSION).select(
+        "session_key", F.col("year").alias("race_year"), F.col("location").alias("race_location"),
+        F.when(F.col("session_name") == SPRINT, F.lit("S")).otherwise(F.lit("R")).alias("session_type"),
+    )
+    calls = events.where(F.col("primary_event_type") == "pit_call").select(
+        "session_key", "recording_url", "driver_abb", "recording_time"
+    ).join(races, "session_key")
+    driven = final_deliveries(laps, ["LapStartDate", "PitInTime"])
+    lap = F.struct("LapStartDate", "LapNumber", F.col("PitInTime").isNotNull().alias("stopped"))
+    keys = ["race_year", "race_location", "session_type", "driver_abb"]
+    by_driver = driven.withColumnRenamed("Driver", "driver_abb").groupBy(*keys).agg(F.collect_list(lap).alias("_laps"))
+    started = F.filter("_laps", lambda x: x["LapStartDate"] <= F.col("recording_time"))
+    stops = F.filter("_laps", lambda x: x["stopped"] & (x["LapNumber"] >= F.col("call_lap")))
+    return (
+        calls.join(by_driver, keys, "left")
+        .withColumn("call_lap", F.array_max(started)["LapNumber"])
+        .withColumn("pit_lap", F.array_min(F.transform(stops, lambda x: x["LapNumber"])))
+        .select(
+            "recording_url", "driver_abb", "race_year", "race_location", "session_type", "recording_time",
+            "call_lap", "pit_lap", (F.col("pit_lap") - F.col("call_lap")).alias("laps_to_stop"),
+        )
+    )
+
+
 def race_means(events: DataFrame) -> DataFrame:
     """Per driver, year and race: mean confidence and signal rates (4 decimals) and event count."""
     aggs = [mean_half_even("confidence", 4).alias("radio_confidence")]
@@ -380,6 +422,17 @@ def radio_event_report(spark: SparkSession, root: str) -> DataFrame:
     return event_report(_events(spark, root))
 
 
+def radio_silver_report(spark: SparkSession, root: str) -> DataFrame:
+    """The radio run's event counts with its kept and skipped transcripts."""
+    return silver_report(_messages(spark, root), read_table(spark, root, "radio_sessions"),
+                         read_table(spark, root, "driver_roster"))
+
+
+def pit_call_outcomes_query(spark: SparkSession, root: str) -> DataFrame:
+    return pit_call_outcomes(_events(spark, root), read_table(spark, root, "radio_sessions"),
+                             read_table(spark, root, "lap_times"))
+
+
 def radio_events_csv(spark: SparkSession, root: str) -> DataFrame:
     """Exported event columns (write the full table with :func:`write_events_csv`)."""
     return csv_view(_events(spark, root))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import location_slug, seconds_from_micros
@@ -26,17 +26,21 @@ RACE = S.RACE
 SERIES = S.SERIES
 PART = S.PART
 
-BRONZE_COLUMNS = [
-    "race_year", "race_location", "session_type", "driver_code", "seq", "session_time",
-    "x", "y", "z", "speed", "rpm", "gear", "drs", "brake", "relative_distance", "position",
-]
-SILVER_COLUMNS = [
-    "race_year", "race_location", "session_type", "driver_code", "seq", "session_time",
-    "x", "y", "z", "speed", "rpm", "gear", "drs", "brake", "relative_distance", "position",
-    "LapNumber", "DriverNumber", "TyreLife", "Compound", "Team", "TrackStatus",
-    "AirTemp", "Humidity", "Pressure", "TrackTemp", "WindSpeed", "WindDirection", "Rainfall",
-    "race_id", "race_date",
-]
+TICK_US = 100_000  # the common clock of resampled telemetry
+HOLD_US = 1_000_000  # how long a sample may stand for the ticks after it
+
+# The bronze layer as stored.  ``repaired_gear`` falls out of the pass that sums distances, so
+# silver takes it from here and needs no second pass along each car's series.
+BRONZE_LAYER = (
+    "race_year int, race_location string, session_type string, driver_code string, seq bigint, "
+    "session_time bigint, x double, y double, z double, speed double, rpm double, gear int, drs int, "
+    "brake boolean, relative_distance double, position int, repaired_gear int"
+)
+# Bronze columns that silver works on under their exported names.
+_EXPORTED = {
+    "session_time": "SessionTime", "x": "X", "y": "Y", "z": "Z", "speed": "Speed", "rpm": "RPM",
+    "drs": "DRS", "brake": "Brake",
+}
 
 
 @dataclass(frozen=True)
@@ -71,15 +75,15 @@ def chunked_bronze(
     return positioned.withColumn("gear", F.col("raw_gear"))
 
 
-def bronze_columns(chunked: DataFrame) -> DataFrame:
-    """Rename chunked samples to the bronze layout."""
+def bronze_columns(chunked: DataFrame, *extra: str) -> DataFrame:
+    """Rename chunked samples to the bronze layout, with any ``extra`` columns after it."""
     return chunked.select(
         "race_year", "race_location", "session_type", "driver_code", "seq",
         F.col("SessionTime").alias("session_time"),
         F.col("X").alias("x"), F.col("Y").alias("y"), F.col("Z").alias("z"),
         F.col("Speed").alias("speed"), F.col("RPM").alias("rpm"),
         F.col("gear").cast("int").alias("gear"), F.col("DRS").alias("drs"),
-        F.col("Brake").alias("brake"), "relative_distance", "position",
+        F.col("Brake").alias("brake"), "relative_distance", "position", *extra,
     )
 
 
@@ -88,6 +92,45 @@ def build_bronze(telemetry: DataFrame, chunk_us: int = S.CHUNK_US, band_us: int
     return bronze_columns(chunked_bronze(telemetry, chunk_us, band_us))
 
 
+def resample(bronze: DataFrame, tick_us: int = TICK_US, hold_us: int = HOLD_US) -> DataFrame:
+    """Every car's samples on one clock: a row per tick, copied from the latest sample before it.
+
+    Ticks are the whole multiples of ``tick_us`` on the session clock.  A sample serves the ticks
+    from its own time until the next sample of its series, and at most ``hold_us``; longer gaps
+    stay gaps.  The next sample is found within one-minute chunks, and past a chunk's end from
+    the first times of the chunks, so no task holds a whole series.
+    """
+    samples = bronze.withColumn("chunk", S.chunk_index("session_time"))
+    firsts = samples.groupBy(*SERIES, "chunk").agg(F.min("session_time").alias("_first"))
+    by_chunk = Window.partitionBy(*SERIES).orderBy("chunk")
+    later = firsts.withColumn("_later", F.lead("_first").over(by_chunk)).drop("_first")
+    in_chunk = Window.partitionBy(*SERIES, "chunk").orderBy("session_time", "seq")
+    following = F.coalesce(F.lead("session_time").over(in_chunk), F.col("_later"))
+
+    def tick_from(time: Column) -> Column:
+        return F.ceil(time / F.lit(tick_us))
+
+    last = F.floor((F.col("session_time") + F.lit(hold_us)) / F.lit(tick_us))
+    served = (
+        samples.join(later, [*SERIES, "chunk"])
+        .withColumn("_from", tick_from(F.col("session_time")))
+        .withColumn("_to", F.least(last, tick_from(following) - 1))
+        .where(F.col("_to") >= F.col("_from"))
+    )
+    ticks = F.explode(F.sequence("_from", "_to"))
+    return served.withColumn("_tick", ticks).select(
+        *SERIES, (F.col("_tick") * tick_us).alias("tick"), F.col("seq").alias("sample_seq"),
+        "x", "y", "z", "speed", "rpm", "gear", "drs", "brake", "relative_distance", "position",
+    )
+
+
+def bronze_layer(telemetry: DataFrame, scope: SilverScope) -> DataFrame:
+    """Bronze rows as stored: each sample's own gear and the repaired one."""
+    chunked = chunked_bronze(telemetry, scope.chunk_us, scope.band_us, repair=True)
+    both = chunked.withColumn("repaired_gear", F.col("gear").cast("int")).withColumn("gear", F.col("raw_gear"))
+    return bronze_columns(both, "repaired_gear")
+
+
 def write_bronze(bronze: DataFrame, path: str) -> None:
     """Write bronze partitioned by race and driver; a rerun replaces only what it writes."""
     write_layer(bronze, path, SERIES)
@@ -174,6 +217,16 @@ def silver_from_chunked(
     )
 
 
+def silver_from_bronze(
+    bronze: DataFrame, laps: DataFrame, weather: DataFrame, calendar: DataFrame, scope: SilverScope = SilverScope()
+) -> DataFrame:
+    """Silver rows from the stored bronze layer, with the matched lap's driver as ``lap_driver``."""
+    samples = bronze.drop("gear").withColumnsRenamed({**_EXPORTED, "repaired_gear": "gear"})
+    samples = samples.withColumn("chunk", S.chunk_index("SessionTime", scope.chunk_us))
+    silver = silver_columns(silver_from_chunked(samples, laps, weather, calendar, scope))
+    return silver.drop("chunk").withColumnRenamed("_lap_driver", "lap_driver")
+
+
 def silver_columns(chunked: DataFrame) -> DataFrame:
     lap = F.col("_lap")
     wx = F.col("_wx")
@@ -341,6 +394,11 @@ def build_bronze_telemetry(spark: SparkSession, root: str) -> DataFrame:
     return build_bronze(tel)
 
 
+def resample_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """All cars on one 0.1-second clock, so that 300 rows are 30 seconds for every car."""
+    return resample(S.staged(build_bronze_telemetry(spark, root)))
+
+
 def silver_from_tables(
     spark: SparkSession, root: str, keep_lap_driver: bool = False, staged: bool = False, keep_chunk: bool = False
 ) -> DataFrame:

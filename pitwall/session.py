@@ -80,13 +80,18 @@ def new_checkpoint_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, by: str | None = None):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
+    With ``by`` there is one folder for each value of that column, and a filter on it reads no other.
+
     Cuts the lineage of an expensive intermediate: later stages (and retried tasks after
     a lost executor) read the stored table instead of recomputing the plan.
     """
     spark = df.sparkSession
     path = new_checkpoint_location(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    if by is None:
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    df.write.partitionBy(by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

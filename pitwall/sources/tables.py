@@ -8,6 +8,7 @@ NaN becomes SQL NULL at the scan so that sorts and aggregates never see it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,10 +99,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table of the racing data set with its declared types."""
+def read_table(spark: SparkSession, root: str, name: str, like: str | None = None) -> DataFrame:
+    """Scan one table of the racing data set with its declared types, or those of table ``like``."""
     ensure_worker_imports(spark)
-    return conform(spark.read.parquet(table_path(root, name)), name)
+    return conform(spark.read.parquet(table_path(root, name)), like or name)
+
+
+def read_season(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Telemetry, laps, weather and calendar of a season of short races."""
+    names = {"season_telemetry": "car_telemetry", "season_laps": "lap_times",
+             "season_weather": "weather_samples", "season_calendar": "race_calendar"}
+    return [read_table(spark, root, name, like) for name, like in names.items()]
 
 
 # A bronze file path: {year}/{location}/{session}/{DRV}/{DRV}_{table}.parquet, or the
@@ -133,10 +141,22 @@ def scan_bronze(spark: SparkSession, root: str, table: str, schema: str | None =
     return df.withColumns(keys)
 
 
-def scan_layer(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored layer (silver by race, gold by driver, radio, scores) with its partition columns."""
+def scan_layer(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
+    """Read a stored layer (silver by race, gold by driver, radio, scores) with its partition columns.
+
+    With a ``schema`` no file is opened to find the columns, so one damaged file cannot stop the
+    races it does not belong to, and a layer that was never written is empty.
+    """
     ensure_worker_imports(spark)
-    return spark.read.option("basePath", path.rstrip("/")).parquet(path)
+    reader = spark.read.option("basePath", path.rstrip("/"))
+    if schema is None:
+        return reader.parquet(path)
+    try:
+        return reader.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def scan_json(spark: SparkSession, path: str, schema: str) -> DataFrame:

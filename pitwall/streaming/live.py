@@ -376,12 +376,25 @@ def first_deliveries(rows: DataFrame, keys: list[str]) -> DataFrame:
 # Radio
 # ---------------------------------------------------------------------------------------
 
+RADIO_EVENT_COLUMNS = [
+    "recording_url", "session_key", "driver_number", "driver_abb", "transcript_cleaned",
+    "primary_event_type", "action_type", "confidence",
+]
+# The fields of a radio event as it is sent, in message order.
+RADIO_MESSAGE_FIELDS = [
+    "date", "driver_number", "driver_abb", "meeting_key", "session_key", "recording_url", "transcript_cleaned",
+    "transcript_quality", "summary", "primary_event_type", "secondary_event_types", "action_required",
+    "action_type", "strategy_signal", "car_issue_signal", "racecraft_signal", "confidence",
+    "evidence_phrases", "notes",
+]
+
 
 def live_radio(
     messages: DataFrame,
     roster: DataFrame,
     session_key: int | None = None,
     watermark: str | None = None,
+    columns: list[str] = RADIO_EVENT_COLUMNS,
 ) -> DataFrame:
     """Each unseen recording with a usable transcript, classified once.
 
@@ -396,11 +409,8 @@ def live_radio(
         unseen = timed.dropDuplicatesWithinWatermark(["recording_url"]).drop("recording_time", "year", "month")
     else:
         unseen = usable.dropDuplicates(["recording_url"])
-    labelled = R.classify(radio_plan.resolve_car_number(unseen, roster), evidence=False)
-    return labelled.select(
-        "recording_url", "session_key", "driver_number", "driver_abb", "transcript_cleaned",
-        "primary_event_type", "action_type", "confidence",
-    )
+    labelled = R.classify(radio_plan.resolve_car_number(unseen, roster), evidence="evidence_phrases" in columns)
+    return labelled.select(*columns)
 
 
 # ---------------------------------------------------------------------------------------
@@ -655,6 +665,13 @@ def publish_lap_messages(spark: SparkSession, root: str) -> DataFrame:
     return lap_messages(emitted.drop("batch_id"))
 
 
+def publish_radio_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages for every newly heard recording: its URL and the whole event as JSON body."""
+    messages, roster = stream_table(spark, root, "radio_messages"), read_table(spark, root, "driver_roster")
+    events = live_radio(messages, roster, columns=RADIO_MESSAGE_FIELDS)
+    return run_available(radio_messages(events), spark, "publish_radio_messages").drop("batch_id")
+
+
 def publish_result_batches(spark: SparkSession, root: str) -> DataFrame:
     """Array elements for every new result (publish with :func:`publish_stream`)."""
     rows = result_rows(stream_table(spark, root, "session_results"))
