@@ -1,27 +1,91 @@
-"""The whole lake written in one run, and rewritten by a rerun."""
+"""The whole lake: stored layers equal the direct builds, reruns replace one race, failures stay alone."""
 
-import tempfile
+import glob
+
+import pytest
+from pyspark.sql import functions as F
 
 from pitwall.plans import lake as lake_plan
 from pitwall.plans import radio, social, telemetry
+from pitwall.sources.tables import read_season, scan_layer
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 
-def test_build_lake_and_rerun(spark):
-    root = data_dir("sf0.001")
-    lake = tempfile.mkdtemp(prefix="pitwall-lake-")
-    paths = lake_plan.build_lake(spark, root, lake)
-    counts = {k: spark.read.parquet(v).count() for k, v in paths.items()
-              if k in ("bronze", "silver", "radio", "social", "gold")}
-    assert counts["bronze"] == telemetry.build_bronze_telemetry(spark, root).count()
-    assert counts["silver"] == telemetry.build_silver_telemetry(spark, root).count()
-    assert counts["gold"] == counts["silver"]
-    assert counts["radio"] == radio.build_radio_events(spark, root).count()
-    assert counts["social"] == social.build_social_scores(spark, root).count()
-    assert spark.read.text(paths["radio_report"]).count() == 1
-    assert spark.read.text(paths["social_report"]).count() == 1
-    silver_cols = set(spark.read.parquet(paths["silver"]).columns)
-    assert {"race_id", "race_date", "lap_driver", "position"} <= silver_cols and "chunk" not in silver_cols
-    lake_plan.build_lake(spark, root, lake)
-    again = {k: spark.read.parquet(paths[k]).count() for k in counts}
-    assert again == counts
+def test_build_lake_and_rerun(spark, tmp_path):
+    root, lake = data_dir("sf0.001"), str(tmp_path / "lake")
+    report = lake_plan.build_lake(spark, root, lake, models=False).toPandas()
+    assert set(report["status"]) <= {"written", "skipped"}
+    rows = report.groupby("job")["rows"].sum().to_dict()
+    direct = telemetry.build_silver_telemetry(spark, root).drop("race_id", *telemetry.S.WEATHER_COLUMNS)
+    stored = scan_layer(spark, f"{lake}/silver").select(*direct.columns)
+    assert_same_rows(stored.toPandas(), direct.toPandas())
+    assert rows["silver"] == rows["gold"] == stored.count()
+    assert rows["radio_events"] == radio.build_radio_events(spark, root).count()
+    assert rows["radio_recordings"] == radio.build_radio_recordings(spark, root).count()
+    assert rows["social_scores"] == social.build_social_scores(spark, root).count()
+    gold = scan_layer(spark, f"{lake}/gold")
+    again = lake_plan.build_lake(spark, root, lake, models=False).toPandas()
+    assert_same_rows(again, report)
+    assert scan_layer(spark, f"{lake}/gold").columns == gold.columns
+
+
+@pytest.fixture
+def season(spark, tmp_path):
+    """Layers over three races of a season, without radio and social scores."""
+    monthly = spark.createDataFrame([], "year int, month int, driver_abb string, life_score double")
+    means = spark.createDataFrame([], "driver_abb string, year int, grand_prix_name string")
+    inputs = read_season(spark, data_dir("sf0.001"))
+    races = sorted(tuple(r) for r in inputs[2].select(*lake_plan.RACE).distinct().collect())[:3]
+    inputs[0] = lake_plan.of_races(inputs[0], races)
+    return lake_plan.RaceLayers(inputs, str(tmp_path / "lake"), lake_plan.EVERY_RACE, monthly, means)
+
+
+def test_rerun_replaces_one_race(season):
+    report = lake_plan.rerun_report(season).toPandas()
+    silver = report[report["layer"] == "silver"]
+    assert silver["replaced"].sum() == 1 and len(silver) > 1
+    race = silver[silver["replaced"]].iloc[0]
+    bronze = report[report["layer"] == "bronze"]
+    of_race = (bronze["race_year"] == race["race_year"]) & (bronze["race_location"] == race["race_location"]) & (
+        bronze["session_type"] == race["session_type"])
+    assert (bronze["replaced"] == of_race).all()
+    gold = report[report["layer"] == "gold"]
+    assert gold["samples"].sum() == silver["samples"].sum()
+    assert set(gold[gold["replaced"]]["session_type"]) == {race["session_type"]}
+
+
+def test_damaged_race_is_reported_and_the_others_written(spark, season):
+    """One race's stored bronze is deliberately overwritten with text that is no Parquet."""
+    races = season.races()
+    season.write_bronze(races)
+    year, location, session = races[1]
+    folder = f"{season.lake}/bronze/race_year={year}/race_location={location}/session_type={session}"
+    for path in glob.glob(f"{folder}/*/*.parquet"):
+        with open(path, "w") as file:
+            file.write("not a table")
+    assert lake_plan.failing_races(races, season.write_silver) == [races[1]]
+    written = {tuple(r) for r in scan_layer(spark, f"{season.lake}/silver").select(*lake_plan.RACE).distinct().collect()}
+    assert written == {races[0], races[2]}
+
+
+def test_failing_races_are_found_by_halving():
+    ran = []
+
+    def job(races):
+        if (2024, "C", "R") in races:
+            raise ValueError("made-up failure for the test")
+        ran.extend(races)
+
+    races = [(2024, name, "R") for name in "ABCDE"]
+    assert lake_plan.failing_races(races, job) == [(2024, "C", "R")]
+    assert sorted(ran) == [race for race in races if race[1] != "C"]
+    assert lake_plan.failing_races([], job) == []
+
+
+def test_of_races(spark):
+    rows = [(2024, "A", "R"), (2024, "A", "S"), (2025, "A", "R"), (2024, "B", "R")]
+    df = spark.createDataFrame(rows, lake_plan.RACE_FIELDS)
+    kept = lake_plan.of_races(df, [(2024, "A", "R"), (2025, "A", "R")]).orderBy("race_year")
+    assert [tuple(r) for r in kept.collect()] == [rows[0], rows[2]]
+    assert lake_plan.of_races(df, []).where(F.lit(True)).count() == 0
