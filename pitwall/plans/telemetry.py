@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import location_slug, seconds_from_micros
 from pitwall.operators import race as race_ops
 from pitwall.operators import series as S
+from pitwall.session import materialize
 from pitwall.sources.sinks import write_layer
 from pitwall.sources.tables import read_table
 
@@ -148,8 +149,11 @@ def _chunk_context(
     calendar: DataFrame,
     scope: SilverScope,
 ) -> DataFrame:
-    """One row per (race, chunk) of kept races: laps, weather and race attributes."""
-    summary = S.series_summary(samples)
+    """One row per (race, chunk) of kept races: laps, weather and race attributes.
+
+    The summary (a row per car and chunk) is stored: its many uses then read the samples once.
+    """
+    summary = materialize(S.series_summary(samples), "series-summary")
     series_last = summary.groupBy(*SERIES).agg(F.max("chunk").alias("_last_chunk"))
     intervals = S.lap_intervals(laps)
     complete = race_ops.complete_series(summary, intervals, weather)
