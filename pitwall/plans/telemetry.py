@@ -231,6 +231,12 @@ def silver_from_bronze(
     return silver.drop("chunk").withColumnRenamed("_lap_driver", "lap_driver")
 
 
+def race_ids(telemetry: DataFrame, scope: SilverScope = SilverScope()) -> DataFrame:
+    """All races in scope that have timed samples, numbered from zero."""
+    scoped = race_ops.select_scope(telemetry, scope.years, scope.locations, scope.session_type)
+    return race_ops.assign_race_id(scoped.where(F.col("SessionTime").isNotNull()), scope.years, scope.locations)
+
+
 def silver_columns(chunked: DataFrame) -> DataFrame:
     lap = F.col("_lap")
     wx = F.col("_wx")
@@ -386,10 +392,7 @@ def trim_first_instant(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_race_id(spark: SparkSession, root: str) -> DataFrame:
     """Races in the default scope numbered from zero."""
-    (tel,) = _tables(spark, root, "car_telemetry")
-    scoped = race_ops.select_scope(tel, race_ops.DEFAULT_YEARS, None, race_ops.DEFAULT_SESSION)
-    races = scoped.where(F.col("SessionTime").isNotNull()).select(*RACE).distinct()
-    return race_ops.assign_race_id(races)
+    return race_ids(*_tables(spark, root, "car_telemetry"))
 
 
 def build_bronze_telemetry(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Live timing with Structured Streaming: decoded timing lines, running grid state, new laps
 and results emitted once, and publishing to a message bus or a dashboard endpoint.
 
-Every stream is checkpointed under the shared folder named in ``spark.checkpoint.dir``, so
-a restarted query resumes where it stopped.  Stateful operators are keyed by race (and
+Every stream keeps its progress in a checkpoint folder; started again with the same folder,
+it resumes where it stopped.  Stateful operators are keyed by race (and
 driver or lap), never by a global key, and their state is order-independent where the
 feed can arrive out of order: the running grid keeps, per field, the value with the
 greatest (file, line) position, and the latest lap keeps the greatest (lap, delivery).
@@ -470,14 +470,15 @@ def size_limited_batches(
 ) -> Iterator[list[str]]:
     """Consecutive batches of messages whose encoded size stays within ``limit``.
 
-    Each batch is handed on before the next message is read.
-
-    A single message larger than the limit is sent alone.
+    Each batch is handed on before the next message is read.  A single message larger than
+    the limit is an error: :func:`publish_stream` sets such messages aside beforehand.
     """
     current: list[str] = []
     size = overhead
     for item in items:
         n = len(item.encode("utf-8")) + 1
+        if overhead + n > limit:
+            raise ValueError(f"a message of {n - 1} bytes does not fit into a batch of {limit}")
         if current and size + n > limit:
             yield current
             current, size = [], overhead
@@ -512,17 +513,28 @@ def partition_publisher(send: Callable[[list[str]], None], column: str, limit: i
     return publish
 
 
+def fits_in_batch(message: str, limit: int = MESSAGE_BYTES_LIMIT, overhead: int = 2) -> Column:
+    """Whether :func:`size_limited_batches` can place the text of column ``message``."""
+    return F.octet_length(F.col(message)) + 1 + overhead <= limit
+
+
 def publish_stream(
     messages: DataFrame,
     sink: dict | None,
     checkpoint: str,
     trigger: dict | None = None,
+    oversized: str | None = None,
+    limit: int = MESSAGE_BYTES_LIMIT,
 ):
     """Start a query that publishes ``messages`` to the configured sink.
 
     ``sink`` is ``{"kind": "bus" | "dashboard", "send": callable}``: ``bus`` sends each
     row's ``body`` as one message, ``dashboard`` sends rows' ``element`` values as JSON
     arrays.  With no sink configured nothing is sent (the query is not started).
+
+    A message larger than ``limit`` is never sent.  It is stored whole as Parquet in the folder
+    ``oversized`` (by default ``{checkpoint}-oversized``), by ``batch_id``, so that a replayed
+    micro-batch stores it once.
     """
     if not sink or sink.get("send") is None:
         return None
@@ -535,10 +547,18 @@ def publish_stream(
     else:
         column = "body"
         deliver = send
-    publisher = partition_publisher(deliver, column)
+    publisher = partition_publisher(deliver, column, limit)
+    aside = oversized or f"{checkpoint.rstrip('/')}-oversized"
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.select(column).foreachPartition(publisher)
+        batch_df.persist()  # read twice, but the stream's state may be updated only once
+        try:
+            too_large = batch_df.where(~fits_in_batch(column, limit))
+            if not too_large.isEmpty():
+                too_large.write.mode("overwrite").parquet(f"{aside}/batch_id={batch_id}")
+            batch_df.where(fits_in_batch(column, limit)).select(column).foreachPartition(publisher)
+        finally:
+            batch_df.unpersist()
 
     writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": POLL_INTERVAL}))
@@ -571,20 +591,21 @@ def land_raw(messages: DataFrame, path: str, checkpoint: str, trigger: dict | No
 # ---------------------------------------------------------------------------------------
 
 
-def run_available(stream: DataFrame, spark: SparkSession, name: str, mode: str = "append") -> DataFrame:
-    """Run ``stream`` over everything available now and return all rows it emitted.
+def run_available(
+    stream: DataFrame, spark: SparkSession, name: str, mode: str = "append", location: str | None = None
+) -> DataFrame:
+    """Run ``stream`` over everything available now and return all rows it ever emitted.
 
-    Output goes to Parquet under the shared checkpoint folder, one partition per
+    Its progress and output are kept in the folder ``location``; a later call with the same
+    folder goes on where the last one stopped.  By default each call starts anew, in a fresh
+    folder under the shared checkpoint folder.  Output is Parquet, one partition per
     ``batch_id``; a batch that is replayed replaces its own partition.
     """
-    base = new_checkpoint_location(spark, name)
+    base = (location or new_checkpoint_location(spark, name)).rstrip("/")
     out = f"{base}/out"
 
-    written = []
-
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        written.append(batch_id)
 
     query = (
         stream.writeStream.foreachBatch(each_batch).outputMode(mode)
@@ -592,7 +613,7 @@ def run_available(stream: DataFrame, spark: SparkSession, name: str, mode: str =
     )
     query.awaitTermination()
     schema = T.StructType([*stream.schema.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(out) if written else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out) if _is_directory(spark, out) else spark.createDataFrame([], schema)
 
 
 def latest_per_key(emitted: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:

@@ -41,8 +41,12 @@ def season(spark, tmp_path):
     return lake_plan.RaceLayers(inputs, str(tmp_path / "lake"), lake_plan.EVERY_RACE, monthly, means)
 
 
-def test_rerun_replaces_one_race(season):
+def test_rerun_replaces_one_race(spark, season):
     report = lake_plan.rerun_report(season).toPandas()
+    numbered = scan_layer(spark, f"{season.lake}/silver").select(*lake_plan.RACE, "race_id").distinct()
+    expected = telemetry.race_ids(season.telemetry, season.scope).join(numbered, lake_plan.RACE, "left_semi")
+    assert_same_rows(numbered.toPandas(), expected.toPandas())
+    assert numbered.count() > 1
     silver = report[report["layer"] == "silver"]
     assert silver["replaced"].sum() == 1 and len(silver) > 1
     race = silver[silver["replaced"]].iloc[0]

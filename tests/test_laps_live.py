@@ -194,6 +194,9 @@ def test_size_limited_batches():
     batches = list(live.size_limited_batches(items))
     assert [len(b) for b in batches] == [2, 2]
     assert all(sum(len(i) + 1 for i in b) + 2 <= live.MESSAGE_BYTES_LIMIT for b in batches)
+    with pytest.raises(ValueError):
+        list(live.size_limited_batches(["x" * 8], limit=10))
+    assert list(live.size_limited_batches(["x" * 7], limit=10)) == [["x" * 7]]
 
 
 def test_publish_sends_each_lap_and_nothing_without_sink(spark):
@@ -240,24 +243,88 @@ def test_new_laps_with_event_time_bound(spark):
     assert_same_rows(emitted.select(*cols).toPandas(), batch.select(*cols).toPandas(), cols)
 
 
-def test_radio_events_are_published_once_across_a_restart(spark, tmp_path):
-    """A file sink stands in for the bus; the recordings are made up for the test."""
-    schema = "recording_url string, action_type string"
-    sent, source = tmp_path / "sent", tmp_path / "events"
-    sent.mkdir()
-    folder = str(sent)
+def _file_sink(folder: Path):
+    """A stand-in for the bus or dashboard: each call writes one file with a message a line."""
+    folder.mkdir()
+    target = str(folder)
 
     def send(batch):
         import uuid
 
-        with open(f"{folder}/{uuid.uuid4().hex}", "w") as file:
+        with open(f"{target}/{uuid.uuid4().hex}", "w") as file:
             file.write("\n".join(batch))
 
+    return send
+
+
+def _sent(folder: Path) -> list:
+    return [json.loads(line) for file in folder.iterdir() for line in file.read_text().splitlines()]
+
+
+def test_radio_events_are_published_once_across_a_restart(spark, tmp_path):
+    """The recordings are made up for the test."""
+    schema = "recording_url string, action_type string"
+    sent, source = tmp_path / "sent", tmp_path / "events"
+    send = _file_sink(sent)
+
     for urls in (["a", "b"], ["c"]):
         spark.createDataFrame([(u, "push") for u in urls], schema).write.mode("append").parquet(str(source))
         messages = live.radio_messages(spark.readStream.schema(schema).parquet(str(source)))
         query = live.publish_stream(messages, {"kind": "bus", "send": send}, str(tmp_path / "ckpt"), {"availableNow": True})
         query.awaitTermination()
-    bodies = [json.loads(line) for file in sent.iterdir() for line in file.read_text().splitlines()]
+    bodies = _sent(sent)
     assert sorted(b["recording_url"] for b in bodies) == ["a", "b", "c"]
     assert {b["action_type"] for b in bodies} == {"push"}
+
+
+def _halves(folder: str, name: str) -> list[list[tuple[Path, Path]]]:
+    """The table's part files in two lots, each as (where it waits, where the stream finds it)."""
+    hold = Path(tempfile.mkdtemp(prefix="pitwall-hold-"))
+    parts = sorted((Path(folder) / f"{name}.parquet").iterdir())
+    middle = len(parts) // 2
+    return [[(part, part) for part in parts[:middle]], [(Path(shutil.move(part, hold)), part) for part in parts[middle:]]]
+
+
+@pytest.mark.parametrize("kind,table,rows,keys,messages", [
+    ("bus", "lap_times", live.new_lap_rows, live.NEW_LAP_KEYS, live.lap_messages),
+    ("dashboard", "session_results", live.result_rows, live.NEW_RESULT_KEYS, live.result_elements),
+], ids=["laps", "results"])
+def test_every_key_is_published_across_a_restart(spark, tmp_path, kind, table, rows, keys, messages):
+    root = data_dir("odd")
+    folder = _split_table(root, table, 4, "received_seq")
+    sink = {"kind": kind, "send": _file_sink(tmp_path / "sent")}
+    for lot in _halves(folder, table):
+        for waiting, part in lot:
+            shutil.move(waiting, part)
+        stream = messages(live.emit_once(rows(live.stream_table(spark, folder, table)), keys))
+        live.publish_stream(stream, sink, str(tmp_path / "ckpt"), {"availableNow": True}).awaitTermination()
+    sent = _sent(tmp_path / "sent")
+    if kind == "dashboard":
+        sent = [element for array in sent for element in array]
+    expected = live.first_deliveries(rows(read_table(spark, root, table)), keys)
+    column = "received_seq"
+    assert sorted(body[column] for body in sent) == sorted(r[column] for r in expected.select(column).collect())
+
+
+def test_oversized_messages_are_stored_not_sent(spark, tmp_path):
+    """Messages made up for the test: one is longer than the limit in bytes, though not in characters."""
+    schema = "body string"
+    bodies = ['"short"', '"' + "é" * 30 + '"', '"' + "e" * 30 + '"']
+    spark.createDataFrame([(b,) for b in bodies], schema).write.parquet(str(tmp_path / "source"))
+    messages = spark.readStream.schema(schema).parquet(str(tmp_path / "source"))
+    sink = {"kind": "bus", "send": _file_sink(tmp_path / "sent")}
+    live.publish_stream(
+        messages, sink, str(tmp_path / "ckpt"), {"availableNow": True}, oversized=str(tmp_path / "large"), limit=50
+    ).awaitTermination()
+    assert sorted(_sent(tmp_path / "sent")) == ["e" * 30, "short"]
+    assert [r["body"] for r in spark.read.parquet(str(tmp_path / "large")).collect()] == [bodies[1]]
+
+
+def test_stream_goes_on_in_its_folder(spark, tmp_path):
+    source, location = str(tmp_path / "source"), str(tmp_path / "run")
+    for n in (1, 2):
+        spark.createDataFrame([(n,)], "n int").write.mode("append").parquet(source)
+        rows = live.run_available(spark.readStream.schema("n int").parquet(source), spark, "numbers", location=location)
+        assert sorted((r["n"], r["batch_id"]) for r in rows.collect()) == [(i, i - 1) for i in range(1, n + 1)]
+    again = live.run_available(spark.readStream.schema("n int").parquet(source), spark, "numbers", location=location)
+    assert again.count() == 2
