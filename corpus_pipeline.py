@@ -1,16 +1,15 @@
 """A training corpus from raw documents: filter, deduplicate, redact and pack.
 
 Each stage works on what the one before kept and returns the columns of the documents; the
-last returns the packed windows.
+last returns the packed windows, piece by piece with their texts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.llm.exact_dedup import drop_exact_duplicates
-from pitwall.llm.packing import pack
+from pitwall.llm.packing import pack_texts
 from pitwall.llm.personal_data import redact
 from pitwall.llm.quality_model import drop_low_quality, fit_quality_model, training_labels
 from pitwall.llm.simhash import drop_near_duplicates
@@ -40,7 +39,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Pack the texts into training windows, sources kept apart."""
-    return pack(docs, F.length("text"), F.col("source"), F.xxhash64("text"))
+    return pack_texts(docs)
 
 
 STAGES = [

@@ -138,6 +138,26 @@ def pack(
     )
 
 
+def pack_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Pieces of ``docs(doc_id, text, source)`` as of ``pack``, each with its ``text``.
+
+    Rows are told apart by a stored key, so repeated and null ids keep their own texts.
+    """
+    # Characters count the same in SQL lengths and in patterns only if the text is valid.
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.make_valid_utf8("text").alias("text")
+    )
+    rows = materialize(rows, "packing-texts")
+    keyed = rows.select(F.col("row").alias("doc_id"), "source", "text")
+    pieces = pack(keyed, F.length("text"), F.col("source"), F.xxhash64("text"), window)
+    # One pass cuts a text at the multiples of the window, where its pieces start.
+    cuts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{window}}}"), F.lit(0))
+    texts = rows.select("row", "doc_id", F.posexplode(cuts).alias("nth", "text"))
+    texts = texts.withColumn("doc_start", F.col("nth").cast("long") * window)
+    found = pieces.withColumnRenamed("doc_id", "row").join(texts, ["row", "doc_start"])
+    return found.select("bin_id", "bin_start", "doc_id", "doc_start", "length", "text")
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into windows of 8,192 characters, copies and sources kept apart."""
     docs = documents(spark, tables)

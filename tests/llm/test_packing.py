@@ -5,7 +5,8 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitwall.llm.packing import Bins, pack
+from corpus_pipeline import pack_windows
+from pitwall.llm.packing import Bins, pack, pack_texts
 
 
 def test_every_piece_once_and_no_conflict(odd_documents, no_documents):
@@ -34,6 +35,18 @@ def test_every_piece_once_and_no_conflict(odd_documents, no_documents):
     assert pack_(no_documents).count() == 0
 
 
+def test_windows_hold_the_texts_of_their_own_rows(spark, odd_documents, no_documents):
+    # Made-up texts: two under one id, one without any, and one of characters outside the basic plane.
+    rows = [(1, "ab\n" * 9, "s"), (1, "xyz" * 5, "t"), (None, "no id", "u"), (2, "😀é" * 11, None), (3, "", "s"), (4, None, "s")]
+    pieces = pack_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"), window=10).collect()
+    want = [(i, at, text[at : at + 10]) for i, text, _ in rows for at in range(0, len(text or ""), 10)]
+    assert sorted(map(str, want)) == sorted(str((p["doc_id"], p["doc_start"], p["text"])) for p in pieces)
+    assert all(len(p["text"]) == p["length"] for p in pieces)
+    got = pack_windows(spark, odd_documents, "").collect()
+    assert sum(len(p["text"]) for p in got) == sum(len(r["text"] or "") for r in odd_documents.collect())
+    assert pack_texts(no_documents).count() == 0
+
+
 def test_the_tightest_bin_without_conflict_is_taken():
     draw = np.random.default_rng(4)
     bins, room, held = Bins(400, 100, 70), [], []
