@@ -2,9 +2,9 @@
 
 Each text starts a worklist.  A layer is searched for secrets, then for URL escapes, Unicode
 escapes, base64 and compressed data; what these decode to joins the worklist, until nothing
-new appears.  A layer that was seen before is not opened again, so cycles end.  Every layer
-knows where its characters come from, and a secret found deep down is reported at the
-characters of the text that hold it.
+new appears.  A layer that was seen before at the same place is not opened again, so cycles
+end and every copy of an encoded secret is reported.  Every layer knows where its characters
+come from, and a secret found deep down is reported at the characters of the text that hold it.
 """
 
 from __future__ import annotations
@@ -146,12 +146,12 @@ def secrets_in(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets that stand in a text as they are, and those found only by decoding it."""
     plain = sorted(plain_secrets(text))
     hidden: set[Span] = set()
-    work, seen = list(_inner(Layer(text))), {text}
+    work, seen = list(_inner(Layer(text))), set()
     while work:
         layer = work.pop()
-        if layer.text in seen or not layer.text:
+        if not layer.text or (key := (layer.text, layer.place(0, len(layer.text)))) in seen:
             continue
-        seen.add(layer.text)
+        seen.add(key)
         for start, kind, end in plain_secrets(layer.text):
             a, b = layer.place(start, end)
             hidden.add((a, kind, b))
