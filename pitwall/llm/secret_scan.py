@@ -2,7 +2,8 @@
 
 Each text starts a worklist.  A layer is searched for secrets, then for URL escapes, Unicode
 escapes, base64 and compressed data; what these decode to joins the worklist, until nothing
-new appears.  A layer that was seen before at the same place is not opened again, so cycles
+new appears.  Escapes are decoded in the whole layer at once, so that a name in plain sight
+keeps its escaped value.  A layer that was seen before at the same place is not opened again, so cycles
 end and every copy of an encoded secret is reported.  Every layer knows where its characters
 come from, and a secret found deep down is reported at the characters of the text that hold it.
 """
@@ -14,7 +15,8 @@ import binascii
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,20 +34,31 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Long runs hold every hexadecimal secret and every base64 layer.
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_ESCAPED = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_TOKEN = re.compile(r"\S+")
+#: An escape, also one whose own sign was escaped over and over, as in ``%252541``.
+_ESCAPED = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})|(?<!\\)\\+(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 
 Span = tuple[int, int, int]  # start, index of the kind, end: spans sort as they are reported
 
 
 class Layer:
-    """A text with the place in the outermost text that each of its characters comes from."""
+    """A text and a function that gives the place in the outermost text of any part of it.
 
-    def __init__(self, text: str, starts: list[int] | None = None, ends: list[int] | None = None):
-        self.text, self.starts, self.ends = text, starts, ends
+    Decoded octets are held as one character each.  Secrets and encodings are all ASCII, so
+    nothing is lost, whatever character set the octets are in.
+    """
+
+    def __init__(self, text: str, place: Callable[[int, int], tuple[int, int]] = lambda start, end: (start, end)):
+        self.text, self.place = text, place
+
+
+def _moved(new: list[int], old: list[int]) -> Callable[[int], int]:
+    """Where a position was before: ``new[i]`` was ``old[i]``, and what follows moved along."""
+
+    def before(at: int) -> int:
+        i = bisect_right(new, at) - 1
+        return old[i] + at - new[i]
 
-    def place(self, start: int, end: int) -> tuple[int, int]:
-        return (start, end) if self.starts is None else (self.starts[start], self.ends[end - 1])
+    return before
 
 
 def plain_secrets(text: str) -> Iterator[Span]:
@@ -60,37 +73,18 @@ def plain_secrets(text: str) -> Iterator[Span]:
             yield from ((m.start(), 2, m.end()) for m in _HEX.finditer(text, run.start(), run.end()))
 
 
-def _unescape(layer: Layer, start: int, end: int) -> Layer | None:
-    """A run without white space, its URL and Unicode escapes replaced by what they stand for."""
-    octets, starts, ends, at = bytearray(), [], [], start
-
-    def add(data: bytes, a: int, b: int) -> None:
-        octets.extend(data)
-        starts.extend([a] * len(data))
-        ends.extend([b] * len(data))
-
-    for m in _ESCAPED.finditer(layer.text, start, end):
-        for i in range(at, m.start()):
-            add(layer.text[i].encode(errors="replace"), *layer.place(i, i + 1))
-        code = int(m[0].lstrip("%\\ux") or "0", 16)
-        add(bytes([code]) if m[0][0] == "%" else chr(code).encode(errors="replace"), *layer.place(m.start(), m.end()))
-        at = m.end()
-    if at == start:
+def _unescape(layer: Layer) -> Layer | None:
+    """The whole layer, its URL and Unicode escapes replaced by what they stand for."""
+    parts, new, old = [], [0], [0]
+    for m in _ESCAPED.finditer(layer.text):
+        parts += layer.text[old[-1] : m.start()], chr(int(m[1] or m[2] or m[3], 16))
+        at = new[-1] + m.start() - old[-1]
+        new += at, at + 1
+        old += m.start(), m.end()
+    if not parts:
         return None
-    for i in range(at, end):
-        add(layer.text[i].encode(errors="replace"), *layer.place(i, i + 1))
-    return _layer(bytes(octets), starts, ends)
-
-
-def _layer(octets: bytes, starts: list[int], ends: list[int]) -> Layer:
-    """Decode octets as UTF-8 and carry their places over to characters."""
-    text = octets.decode(errors="replace")
-    if len(text) == len(octets):
-        return Layer(text, starts, ends)
-    heads = [i for i, octet in enumerate(octets) if octet & 0xC0 != 0x80][: len(text)]
-    heads += [len(octets) - 1] * (len(text) - len(heads))
-    last = [max(h, n - 1) for h, n in zip(heads, [*heads[1:], len(octets)], strict=True)]
-    return Layer(text, [starts[h] for h in heads], [ends[n] for n in last])
+    before = _moved(new, old)
+    return Layer("".join([*parts, layer.text[old[-1] :]]), lambda start, end: layer.place(before(start), before(end)))
 
 
 def _unpack(data: bytes) -> bytes | None:
@@ -114,29 +108,23 @@ def _from_base64(layer: Layer, start: int, end: int) -> Layer | None:
         return None
     packed = _unpack(data)
     if packed is not None:
-        a, b = layer.place(start, end)
-        return _layer(packed, [a] * len(packed), [b] * len(packed))
+        whole = layer.place(start, end)
+        return Layer(packed.decode("latin-1"), lambda *_: whole)
     if any(octet < 9 or 13 < octet < 32 or octet == 127 for octet in data[:64]):
         return None
     try:
         data.decode()
     except UnicodeDecodeError:
         return None
-    places = [layer.place(start + i * 4 // 3, start + min(end - start, i * 4 // 3 + 2)) for i in range(len(data))]
-    return _layer(data, [a for a, _ in places], [b for _, b in places])
+    place = lambda a, b: layer.place(start + a * 4 // 3, start + min(len(run), (b - 1) * 4 // 3 + 2))
+    return Layer(data.decode("latin-1"), place)
 
 
 def _inner(layer: Layer) -> Iterator[Layer]:
     """The layers that are encoded in this one."""
     text = layer.text
-    if "%" in text or "\\" in text:
-        done = 0
-        for m in _ESCAPED.finditer(text):
-            if m.start() >= done:
-                start = max(done, *(text.rfind(c, 0, m.start()) + 1 for c in " \n\t\r"))
-                done = _TOKEN.match(text, m.start()).end()
-                if found := _unescape(layer, start, done):
-                    yield found
+    if ("%" in text or "\\" in text) and (found := _unescape(layer)):
+        yield found
     for run in _RUN.finditer(text):
         if found := _from_base64(layer, run.start(), run.end()):
             yield found
