@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.simhash import near_groups
 from pitwall.llm.texts import documents
 from pitwall.session import ensure_worker_imports, materialize
 
@@ -138,6 +139,11 @@ def pack(
     )
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``length`` of each text, and as ``component`` its group of near copies."""
+    return near_groups(docs.withColumn("length", F.length("text")), keep=("doc_id", "source", "length"))
+
+
 def pack_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Pieces of ``docs(doc_id, text, source)`` as of ``pack``, each with its ``text``.
 
@@ -149,7 +155,7 @@ def pack_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     rows = materialize(rows, "packing-texts")
     keyed = rows.select(F.col("row").alias("doc_id"), "source", "text")
-    pieces = pack(keyed, F.length("text"), F.col("source"), F.xxhash64("text"), window)
+    pieces = pack(_sized(keyed), F.col("length"), F.col("source"), F.col("component"), window)
     # One pass cuts a text at the multiples of the window, where its pieces start.
     cuts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{window}}}"), F.lit(0))
     texts = rows.select("row", "doc_id", F.posexplode(cuts).alias("nth", "text"))
@@ -159,6 +165,5 @@ def pack_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into windows of 8,192 characters, copies and sources kept apart."""
-    docs = documents(spark, tables)
-    return pack(docs, F.length("text"), F.col("source"), F.xxhash64("text"))
+    """All documents packed into windows of 8,192 characters, near copies and sources kept apart."""
+    return pack(_sized(documents(spark, tables)), F.col("length"), F.col("source"), F.col("component"))

@@ -9,7 +9,7 @@ entries selective.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -79,6 +79,24 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
     )
 
 
+def near_groups(
+    docs: DataFrame, shingle: int = 3, distance: int = 3, keep: Sequence[str] = ("doc_id",), least: str = "doc_id"
+) -> DataFrame:
+    """Columns ``keep`` of each row of ``docs``, its ``fp``, its group and the group's smallest ``least``.
+
+    ``component`` names the group by its smallest fingerprint, whatever ids the rows have, and
+    ``component_least`` holds the smallest value of the kept column ``least``.
+    """
+    rows = materialize(map_texts(docs, _fingerprints(shingle), "fp long", keep=keep), "simhash")
+    prints = rows.groupBy("fp").agg(F.min(least).alias("least"))
+    parts = connected_components(links(prints.select("fp"), distance))
+    joined = prints.join(parts.withColumnRenamed("node", "fp"), "fp", "left")
+    joined = joined.withColumn("component", F.coalesce("component", "fp"))
+    smallest = joined.groupBy("component").agg(F.min("least").alias("component_least"))
+    groups = joined.join(smallest, "component").select("fp", "component", "component_least")
+    return rows.join(groups, "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id`` of each row of ``docs(doc_id, text)``.
 
@@ -88,14 +106,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     fingerprint 0 and link like any other; null ids count only if a whole group has no other.
     Repeated rows come back as often as they came.
     """
-    rows = materialize(map_texts(docs, _fingerprints(shingle), "fp long"), "simhash")
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    parts = connected_components(links(prints.select("fp"), distance))
-    joined = prints.join(parts.withColumnRenamed("node", "fp"), "fp", "left")
-    joined = joined.withColumn("component", F.coalesce("component", "fp"))
-    least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = joined.join(least, "component").select("fp", "component_id")
-    return rows.join(groups, "fp").select("doc_id", "fp", "component_id")
+    found = near_groups(docs, shingle, distance)
+    return found.select("doc_id", "fp", F.col("component_least").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:

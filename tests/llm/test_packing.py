@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import pack_windows
-from pitwall.llm.packing import Bins, pack, pack_texts
+from pitwall.llm.packing import Bins, pack, pack_texts, packed_documents
+from tests.llm.conftest import prose
 
 
 def test_every_piece_once_and_no_conflict(odd_documents, no_documents):
@@ -47,6 +48,17 @@ def test_windows_hold_the_texts_of_their_own_rows(spark, odd_documents, no_docum
     assert pack_texts(no_documents).count() == 0
 
 
+def test_near_copies_of_different_sources_are_kept_apart(spark, tmp_path):
+    # Made-up copies that differ in white space and capitals, beside texts of their own.
+    copies = [(i, prose(3, 80).replace(" ", " " * (i + 1), i).title(), f"s{i}") for i in range(8)]
+    others = [(i, prose(i, 50 + i), f"s{i}") for i in range(8, 16)]
+    docs = spark.createDataFrame(copies + others, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for pieces in (packed_documents(spark, str(tmp_path)), pack_texts(docs)):
+        bins = [p["bin_id"] for p in pieces.collect() if p["doc_id"] < 8]
+        assert len(bins) == len(set(bins)) == 8
+
+
 def test_the_tightest_bin_without_conflict_is_taken():
     draw = np.random.default_rng(4)
     bins, room, held = Bins(400, 100, 70), [], []
