@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card and phone numbers of a valid form are the s
 two words before a mention are its pattern.  Patterns and the values they introduce make a
 graph; rounds over it score a pattern by the values it introduces and a value by its
 patterns.  A pattern that almost always introduces one kind of data then marks other values
-with digits behind it, such as a card number with a typing error.
+behind it, such as a card number with a typing error or an address without a domain.
 
 Everything is a SQL expression: positions come from splitting a text at its matches.
 """
@@ -34,8 +34,15 @@ FORMS = {
 }
 #: A text without one of these has no match of the form.
 _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: Words with a digit, of six characters or more: values that might be personal data.
-_VALUE = r"(?<!\S)(?=\S{6})[^\s0-9]*+[0-9]\S*+"
+#: Values that might be personal data: groups of digits with six or more in all, which spaces,
+#: brackets or hyphens join, words with an @, and other words with a digit, of six characters or more.
+_VALUE = (
+    r"(?<!\S)(?:"
+    # A group does not go on into the next word if that is an e-mail or IP address.
+    r"(?:[^\s0-9]*[^\sA-Za-z0-9])?[0-9](?:[()-]*+(?:\x20++(?!\S*@|[0-9]++\.[0-9]++\.[0-9]))?+[()-]*+[0-9]){5,}+\S*(?<![.,;:!?])"
+    r"|[^\s@]++@\S*[^\s\p{Punct}]"
+    r"|(?=\S{6})[^\s0-9]*+[0-9]\S*+)"
+)
 
 
 def _digits(value: Column) -> Column:

@@ -3,7 +3,9 @@
 import random
 import re
 
-from pitwall.llm.personal_data import KINDS, find_personal_data, redact
+from pyspark.sql import functions as F
+
+from pitwall.llm.personal_data import _VALUE, KINDS, find_personal_data, redact
 
 FORMS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -52,6 +54,25 @@ def test_contexts_reveal_values_of_broken_form(spark):
     assert got[901]["spans"] == []
 
 
+def test_contexts_reveal_grouped_numbers_and_bare_addresses(spark):
+    valid = [n for n in range(4 * 10**15, 4 * 10**15 + 400) if passes(2, str(n))]
+    rows = [(i, f"note {i} my card {n} end or just call +1 (555) 010-2{i:03} now or write to me{i}@x.org too") for i, n in enumerate(valid)]
+    unseen = [("my card", "4111 1111 1111 1112", "card"), ("just call", "(743) 555-3824", "phone"), ("just call", "743 555 3824", "phone"),
+              ("write to", "anna@intranet", "email"), ("my card", "4111-1111 1111-1112", "card")]
+    rows += [(900 + i, f"so {before} {value}{end} and on") for i, (before, value, _) in enumerate(unseen) for end in [",."[i % 2]]]
+    got = {r["doc_id"]: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (before, value, kind) in enumerate(unseen):
+        start = len(f"so {before} ")
+        assert got[900 + i]["base"] == []
+        assert [tuple(s) for s in got[900 + i]["spans"]] == [(start, KINDS.index(kind), start + len(value))], value
+
+
+def test_values_beside_valid_ones_stay_candidates(spark):
+    text = "a 12345678 10.0.0.1 b 1234567 7@x.org c 4111x1111 d 2024-01-05T10:00 e 12 f"
+    found = spark.createDataFrame([(text,)], "text string").select(F.regexp_extract_all("text", F.lit(_VALUE), F.lit(0)))
+    assert found.first()[0] == ["12345678", "10.0.0.1", "1234567", "7@x.org", "4111x1111", "2024-01-05T10:00"]
+
+
 def test_redaction(spark, odd_documents):
     rows = [(1, "é me@x.org, +1 (555) 010-2345!", 9, "a"), (2, None, None, "b"), (3, "10.0.0.1", 8, "c"), (4, "clean", 5, "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, spans string")
