@@ -111,14 +111,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest ``doc_id`` stays.
+    """The documents without near copies: of each group one row with the smallest ``doc_id`` stays.
 
-    All columns are kept.  Rows without ``doc_id`` cannot be told apart and all stay.
+    All columns are kept.  Rows are told apart by a stored key, so repeated and null ids cost
+    no other text; a row without ``doc_id`` stays only if its whole group has none.
     """
-    dropped = (
-        near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id").distinct()
+    order = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.monotonically_increasing_id().alias("key")
     )
-    return docs.join(dropped, "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    rows = materialize(docs.withColumn("__row", order), "simhash-rows")
+    found = near_groups(rows, shingle, distance, keep=("__row",), least="__row")
+    dropped = found.where("__row.key <> component_least.key").select(F.col("__row.key").alias("__key"))
+    return rows.join(dropped, rows["__row.key"] == dropped["__key"], "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

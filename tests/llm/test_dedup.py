@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.components import connected_components
 from pitwall.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from pitwall.llm.simhash import drop_near_duplicates, fingerprint, links, near_duplicates
+from tests.llm.conftest import prose
 
 
 def expected_groups(rows):
@@ -73,6 +74,15 @@ def test_near_duplicates(odd_documents, no_documents):
     assert near_duplicates(no_documents).count() == 0
 
 
+def test_one_row_of_each_near_group_stays(spark):
+    # Made-up rows: id 5 holds a near copy of 1 and a text of its own, and two copies have no id.
+    rows = [(1, prose(1, 80)), (5, prose(1, 80).upper()), (5, prose(2, 70)), (None, prose(4, 90)), (None, prose(4, 90).title())]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["text"].lower()) for r in kept) == [
+        ("1", prose(1, 80)), ("5", prose(2, 70)), ("None", prose(4, 90))
+    ]
+
+
 def test_fingerprint_of_few_words():
     assert fingerprint(b" \n", 3) == 0
     assert fingerprint(b"One\ttwo", 3) == fingerprint(b"one two ", 3) != 0
