@@ -67,7 +67,8 @@ def links(prints: DataFrame, distance: int = 3) -> DataFrame:
     )
     first = F.array(*[F.lit(a) for a in edges[:-1]])
     index = prints.select("fp", F.inline(entries))
-    a, b = index.alias("a"), index.alias("b")
+    # The index has many rows for each fingerprint and grows with the table, so neither side is sent to all tasks.
+    a, b = index.hint("merge").alias("a"), index.hint("merge").alias("b")
     differ = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     segment = F.array(*[F.lit(signed(mask)) for mask, _ in spans])
     within = differ.bitwiseAND(F.element_at(segment, F.col("a.bit") + 1))

@@ -41,7 +41,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _runs(batch):
+            for part in bounded_runs(batch):
                 columns = compute(part.column(part.num_columns - 1).to_pylist())
                 arrays = [part.column(i) for i in range(part.num_columns - 1)]
                 arrays += [pa.array(c, arrow.field(len(arrays) + i).type) for i, c in enumerate(columns)]
@@ -50,7 +50,7 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
-def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def bounded_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose last column holds about ``RUN_BYTES`` or a single text."""
     start = size = 0
     for i, value in enumerate(batch.column(batch.num_columns - 1)):

@@ -86,3 +86,9 @@ def test_one_row_of_each_near_group_stays(spark):
 def test_fingerprint_of_few_words():
     assert fingerprint(b" \n", 3) == 0
     assert fingerprint(b"One\ttwo", 3) == fingerprint(b"one two ", 3) != 0
+
+
+def test_the_fingerprint_index_is_never_broadcast(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("fp"))
+    plan = links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
