@@ -11,6 +11,8 @@ Everything is a SQL expression: positions come from splitting a text at its matc
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ TRUSTED_AT = 0.8
 #: Values of unknown kind that count beside those a pattern introduces; rare patterns score low.
 DOUBT = 2.0
 ROUNDS = 3
+#: Matches are listed in blocks of this many.
+BLOCK = 64
+#: Words before a mention that are longer count by a digest.
+LONG_WORD = 100
+#: A text is cut into runs of this many characters before parts of it are replaced.
+RUN = 1024
 
 # The forms, written so that a search never reads a run of characters twice.
 _LOCAL, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
@@ -34,6 +42,9 @@ FORMS = {
 }
 #: A text without one of these has no match of the form.
 _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+_MATCH = "struct<start:int,end:int,value:string,words:string>"
+_MARK = f"struct<start:int,end:int,value:{_MATCH}>"
+_SPAN = "struct<start:int,kind:int,end:int>"
 #: Values that might be personal data: groups of digits with six or more in all, which spaces,
 #: brackets or hyphens join, words with an @, and other words with a digit, of six characters or more.
 _VALUE = (
@@ -71,39 +82,112 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _walk(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], found: str) -> Column:
+    """All that ``step`` finds on its way along ``items``, as one array of type ``found``.
+
+    ``step`` takes the state so far (at first ``start``) and an item, and returns the new state
+    and an array of what it found.  A first pass notes the state before each short block, and a
+    second lists what is found block by block.  Spark copies an aggregate's state for each item,
+    so this keeps the work in step with the number of items.
+    """
+    nothing = F.array().cast(f"array<{found}>")
+
+    def one(a: Column, item: Column) -> Column:
+        state, new = step(a["state"], item)
+        return F.struct(state.alias("state"), F.concat(a["some"], new).alias("some"))
+
+    def listed(part: Column, state: Column) -> Column:
+        return F.aggregate(part, F.struct(state.alias("state"), nothing.alias("some")), one, lambda a: a["some"])
+
+    def in_blocks(blocks: Column) -> Column:
+        after = lambda states, part: F.aggregate(part, F.element_at(states, -1), lambda a, item: step(a, item)[0])
+        states = F.aggregate(blocks, F.array(start), lambda a, part: F.concat(a, F.array(after(a, part))))
+        return F.flatten(F.zip_with(blocks, F.slice(states, 1, F.size(blocks)), listed))
+
+    def cut(rows: Column) -> Column:
+        blocks = F.sequence(F.lit(0), ((F.size(rows) - 1) / BLOCK).cast("int"))
+        return F.transform(blocks, lambda i: F.slice(rows, i * BLOCK + 1, BLOCK))
+
+    return _once(_once(items, cut), in_blocks)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _last_words(text: Column) -> Column:
+    """The end of a text from its fourth last space on; very long words are replaced by a digest."""
+    end = F.substring_index(text, " ", -4)
+    digest = lambda word: F.when(F.length(word) > LONG_WORD, F.sha1(word.cast("binary"))).otherwise(word)
+    return F.when(F.length(end) > 4 * LONG_WORD, F.array_join(F.transform(F.split(end, " "), digest), " ")).otherwise(end)
+
+
 def _matches(text: Column, form: str) -> Column:
-    """Each match of a form: ``start`` and ``end`` in characters, ``value`` and the text ``before``.
+    """Each match of a form: ``start`` and ``end`` in characters, ``value`` and the ``words`` before it.
 
     What lies between matches and the matches themselves make up the text, so their lengths
-    add up to positions.
+    add up to positions, and the words before a match may lie before earlier ones.
     """
     found, between = F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1)
-    nothing = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    placed = F.aggregate(
-        F.zip_with(found, F.slice(between, 1, F.size(found)), lambda value, before: F.struct(value.alias("value"), before.alias("before"))),
-        F.struct(F.lit(0).alias("at"), nothing.alias("out")),
-        lambda a, m: _place(a, m["value"], m["before"]),
-        lambda a: a["out"],
+    pieces = F.zip_with(
+        found,
+        F.slice(between, 1, F.size(found)),
+        lambda value, before: F.struct(
+            F.lower(value).alias("value"),
+            F.length(value).alias("length"),
+            F.length(before).alias("gap"),
+            _last_words(F.regexp_replace(F.lower(before), r"\s+", " ")).alias("words"),
+        ),
     )
-    return F.when(F.size(found) > 0, placed).otherwise(nothing)
 
+    def step(state: Column, piece: Column) -> tuple[Column, Column]:
+        start = state["at"] + piece["gap"]
+        end = start + piece["length"]
+        words = _last_words(F.concat(state["words"], piece["words"]))
+        match = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), words.alias("words"))
+        return F.struct(end.alias("at"), F.concat(words, piece["value"]).alias("words")), F.array(match)
 
-def _place(a: Column, value: Column, before: Column) -> Column:
-    start = a["at"] + F.length(before)
-    end = start + F.length(value)
-    match = F.struct(
-        start.alias("start"), end.alias("end"), value.alias("value"), F.right(before, F.lit(60)).alias("before")
-    )
-    return F.struct(end.alias("at"), F.concat(a["out"], F.array(match)).alias("out"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("words"))
+    return F.when(F.size(found) > 0, _walk(pieces, begin, step, _MATCH)).otherwise(F.array().cast(f"array<{_MATCH}>"))
 
 
 def _span(start: Column, kind: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
 
 
-def _pattern(before: Column) -> Column:
-    """The two words before a mention, in lower case; null if there are fewer."""
-    return F.nullif(F.regexp_extract(F.lower(before), r"(\S+\s+\S+)\s*$", 1), F.lit(""))
+def _pattern(words: Column) -> Column:
+    """The two words before a mention; null if there are fewer."""
+    return F.nullif(F.regexp_extract(words, r"(?<!\S)(\S++ \S++) ?$", 1), F.lit(""))
+
+
+def _apart(values: Column, taken: Column) -> Column:
+    """The ``values`` that share no character with a span of ``taken``.
+
+    One walk in the order of the text drops those that begin before an earlier span ends, and
+    one against it those that end after a later span has begun.
+    """
+    marks = F.transform(taken, lambda t: _mark(t["start"], t["end"]))
+    ends = F.transform(values, lambda v: _mark(v["start"], v["end"], v))
+
+    def forward(last: Column, m: Column) -> tuple[Column, Column]:
+        free = m["value"].isNull() | (m["start"] >= last)
+        return F.when(m["value"].isNull(), F.greatest(last, m["end"])).otherwise(last), F.filter(F.array(m), lambda _: free)
+
+    def backward(first: Column, m: Column) -> tuple[Column, Column]:
+        free = m["value"].isNotNull() & (m["end"] <= first)
+        next_first = F.when(m["value"].isNull(), F.least(first, m["start"])).otherwise(first)
+        return next_first, F.filter(F.array(m["value"]), lambda _: free)
+
+    ordered = F.array_sort(F.concat(marks, ends))
+    kept = F.reverse(_walk(ordered, F.lit(0), forward, _MARK))
+    apart = F.reverse(_walk(kept, F.lit((1 << 31) - 1), backward, _MATCH))
+    return F.when((F.size(values) > 0) & (F.size(taken) > 0), apart).otherwise(values)
+
+
+def _mark(start: Column, end: Column, value: Column | None = None) -> Column:
+    value = F.lit(None).cast(_MATCH) if value is None else value
+    return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
 
 def _mentions(docs: DataFrame, carry: list[str]) -> DataFrame:
@@ -122,27 +206,24 @@ def _mentions(docs: DataFrame, carry: list[str]) -> DataFrame:
     def typed(kind: str) -> Column:
         valid = F.filter(f"__{kind}", lambda m: _valid(kind, m["value"]))
         return F.transform(
-            F.coalesce(valid, F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")),
+            F.coalesce(valid, F.array().cast(f"array<{_MATCH}>")),
             lambda m: F.struct(
                 m["start"].alias("start"),
                 F.lit(KINDS.index(kind)).alias("kind"),
                 m["end"].alias("end"),
-                F.lower(m["value"]).alias("value"),
-                _pattern(m["before"]).alias("pattern"),
+                m["value"].alias("value"),
+                _pattern(m["words"]).alias("pattern"),
             ),
         )
 
     found = found.withColumn("__base", F.sort_array(F.concat(*[typed(kind) for kind in KINDS])))
-    free = F.filter(
-        "__value", lambda v: ~F.exists("__base", lambda b: (b["start"] < v["end"]) & (v["start"] < b["end"]))
-    )
     other = F.transform(
-        free,
+        _apart(F.col("__value"), F.col("__base")),
         lambda v: F.struct(
             v["start"].alias("start"),
             v["end"].alias("end"),
-            F.lower(v["value"]).alias("value"),
-            _pattern(v["before"]).alias("pattern"),
+            v["value"].alias("value"),
+            _pattern(v["words"]).alias("pattern"),
         ),
     )
     return found.select("__row", *carry, "__base", other.alias("__other"))
@@ -195,12 +276,24 @@ def _find(docs: DataFrame, carry: list[str]) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "kind", "end")).alias("__new"))
     )
     base = F.transform("__base", lambda b: _span(b["start"], b["kind"], b["end"]))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    none = F.array().cast(f"array<{_SPAN}>")
     return found.join(new, "__row", "left").select(
         *carry, base.alias("__base"), F.sort_array(F.concat(base, F.coalesce("__new", none))).alias("__spans")
     )
 
 
+def _part(runs: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end`` of a text cut into ``runs``."""
+    first = (start / RUN).cast("int")
+    touched = F.sequence(first, F.greatest(first, ((end - 1) / RUN).cast("int")))
+
+    def cut(i: Column) -> Column:
+        begin = F.greatest(start - i * RUN, F.lit(0))
+        return F.substring(F.get(runs, i), begin + 1, F.least(end - i * RUN, F.lit(RUN)) - begin)
+
+    return F.when(end > start, F.array_join(F.transform(touched, cut), "")).otherwise("")
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with each piece of personal data replaced by its kind, such as ``[email]``.
 
@@ -209,29 +302,20 @@ def redact(docs: DataFrame) -> DataFrame:
     """
     columns = docs.columns
     rows = _find(docs, columns)
-    free = F.aggregate(
-        "__spans",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("out")),
-        lambda a, s: F.struct(
-            F.greatest(a["at"], s["end"]).alias("at"),
-            F.when(s["end"] <= a["at"], a["out"])
-            .otherwise(F.concat(a["out"], F.array(_span(F.greatest(a["at"], s["start"]), s["kind"], s["end"]))))
-            .alias("out"),
-        ),
-        lambda a: a["out"],
-    )
-    rows = rows.withColumn("__free", F.when(F.size("__spans") > 0, free))
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        piece = F.struct(at.alias("from"), F.greatest(at, s["start"]).alias("to"), s["kind"].alias("kind"))
+        return F.greatest(at, s["end"]), F.filter(F.array(piece), lambda _: s["end"] > at)
+
+    pieces = _walk(F.col("__spans"), F.lit(0), step, "struct<from:int,to:int,kind:int>")
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
-    end_before = lambda i: F.coalesce(F.get("__free", i - 1)["end"], F.lit(0))
-    pieces = F.transform(
-        "__free",
-        lambda s, i: F.concat(
-            F.substring(F.col("text"), end_before(i) + 1, s["start"] - end_before(i)), F.get(names, s["kind"])
-        ),
-    )
-    rest = F.substring(F.col("text"), F.element_at("__free", -1)["end"] + 1, F.length("text"))
-    text = F.when(F.col("__free").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    rows = rows.withColumn("text", text)
+
+    def replaced(runs: Column) -> Column:
+        kept = F.transform(pieces, lambda p: F.concat(_part(runs, p["from"], p["to"]), F.get(names, p["kind"])))
+        return F.concat(F.array_join(kept, ""), _part(runs, F.array_max(F.col("__spans")["end"]), F.length("text")))
+
+    runs = F.regexp_extract_all(F.col("text"), F.lit(f"(?s).{{1,{RUN}}}"), F.lit(0))
+    rows = rows.withColumn("__new", F.when(F.size("__spans") > 0, _once(runs, replaced)))
+    rows = rows.withColumn("text", F.coalesce("__new", "text"))
     if "n_chars" in columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(*columns)

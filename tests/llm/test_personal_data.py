@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from pitwall.llm.personal_data import _VALUE, KINDS, find_personal_data, redact
+from pitwall.llm.personal_data import _VALUE, KINDS, _mentions, find_personal_data, redact
 
 FORMS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -80,3 +80,42 @@ def test_redaction(spark, odd_documents):
     assert got[1]["text"] == "é [email], [phone]!" and got[1]["n_chars"] == 19 and got[1]["spans"] == "a"
     assert (got[2]["text"], got[3]["text"], got[4]["text"]) == (None, "[ip]", "clean")
     assert redact(odd_documents).columns == odd_documents.columns
+
+
+def plain_words(text, start):
+    """The two words before a place in a text, or None."""
+    words = text[:start].lower().split()
+    return " ".join(words[-2:]) if len(words) > 1 else None
+
+
+def test_the_words_before_a_value_count_whatever_they_are(spark):
+    long = "w" * 90
+    texts = ["phone 5551234 fax 5559876", f"{long} {long} 5551234 x", "a b@c.org,10.0.0.1 and 5551234 5559876", " 5551234", "x 5551234"]
+    texts += [" ".join(f"w{i % 7} call +1 555 010 {i:04} or {i:07}" for i in range(900))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in _mentions(docs, ["doc_id"]).collect():
+        text = texts[row["doc_id"]]
+        assert row["__other"] or row["doc_id"] == 9
+        for m in [*row["__base"], *row["__other"]]:
+            assert m["pattern"] == plain_words(text, m["start"]), text[:100]
+
+
+def test_values_that_share_characters_with_valid_ones_are_no_candidates(spark):
+    draw = random.Random(3)
+    rows = [(i, "".join(draw.choices(PIECES, k=draw.randrange(1, 40)))) for i in range(800)]
+    for row in _mentions(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect():
+        text = rows[row["doc_id"]][1]
+        values = [m.span() for m in re.finditer(_VALUE.replace(r"\p{Punct}", re.escape("!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~")), text, re.ASCII)]
+        free = [v for v in values if not any(s < v[1] and v[0] < e for s, _, e in plain(text))]
+        assert [(m["start"], m["end"]) for m in row["__other"]] == free, text
+
+
+def test_redaction_of_many_values(spark):
+    text = " ".join(f"é{i} m{i}@x.org,10.0.0.{i % 300}" for i in range(3000))
+    spans, at, out = plain(text), 0, []
+    for start, kind, end in spans:
+        if end > at:
+            out += [text[at : max(at, start)], f"[{KINDS[kind]}]"]
+            at = end
+    got = redact(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["text"]
+    assert got == "".join(out) + text[at:]
