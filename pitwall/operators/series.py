@@ -15,11 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pitwall import RACE_KEYS
-from pitwall.session import checkpoint_root
+from pitwall.session import checkpoint_root, ensure_worker_imports
 
 RACE = list(RACE_KEYS)
 SERIES = RACE + ["driver_code"]
@@ -170,49 +173,40 @@ def running_position(
     maximum in the band is its last sample at or before ``t + band``, provided that sample
     is no earlier than ``t - band``.
 
-    Every sample is in its chunk twice: once at its own time, where it becomes its car's
-    latest, and once at ``t + band``, where it is compared with the latest of every car.  One
-    sort by time and one running window per chunk do both.  The window has a slot for each
-    driver code, of which all seasons together know some dozens.  Samples within ``band`` of
-    a chunk edge are lent to the neighbouring chunk so that every band is complete.
+    Each minute of a race is one group, swept once: its samples are sorted by car and time, and
+    one binary search per car finds that car's last sample in the band of every sample.  A
+    minute is small however long the race, and its work does not depend on how many drivers
+    other races have.  Samples within ``band`` of a chunk edge are lent to the neighbouring
+    chunk so that every band is complete; ``band`` is at most a chunk.
     Input: chunked samples with ``relative_distance``; output adds ``position``.
     """
-    cars = sorted(row[0] for row in samples.select("driver_code").distinct().collect() if row[0] is not None)
+    ensure_worker_imports(samples.sparkSession)
     t, start = F.col("SessionTime"), F.col("chunk") * F.lit(chunk_us)
-    # 0 asks for the position, 1 passes by, 2 and 3 pass by in the chunk before and after.
-    roles = F.array(
-        F.lit(0),
-        F.lit(1),
-        F.when(t < start + F.lit(band_us), 2),
-        F.when(t >= start + F.lit(chunk_us - band_us), 3),
+    earlier, later = t < start + F.lit(band_us), t >= start + F.lit(chunk_us - band_us)
+    chunks = F.array(F.lit(0), F.when(earlier, -1), F.when(later, 1))
+    lent = samples.withColumn("_lent", F.explode(F.array_compact(chunks)))
+    placed = StructType([*samples.schema.fields, StructField("position", IntegerType())])
+    return lent.groupBy(*RACE, (F.col("chunk") + F.col("_lent")).alias("_in")).applyInArrow(
+        lambda minute: _placed(minute, band_us, include_self), placed
     )
-    role = F.col("_role")
-    events = samples.withColumn("_role", F.explode(F.array_compact(roles))).withColumns(
-        {
-            "_asks": (role == 0).cast("int"),
-            "_time": F.when(role == 0, t + F.lit(band_us)).otherwise(t),
-            "_in": F.col("chunk") + F.when(role == 2, -1).when(role == 3, 1).otherwise(0),
-            "_car": F.when(role > 0, F.col("driver_code")),
-            "_d": F.col("relative_distance"),
-        }
-    )
-    so_far = Window.partitionBy(*RACE, "_in").orderBy("_time", "_asks", "seq").rowsBetween(_UNB, Window.currentRow)
 
-    def latest(car: str, value: str) -> Column:
-        return F.last(F.when(F.col("_car") == car, F.col(value)), ignorenulls=True).over(so_far)
 
-    # Plain numbers, not structs, keep the window's running state cheap to update.
-    slots = {f"{v}{i}": latest(car, v) for i, car in enumerate(cars) for v in ("_time", "_d")}
-    above = F.lit(1)
-    for i, car in enumerate(cars):
-        counts = (F.col(f"_time{i}") >= F.col("_time") - F.lit(2 * band_us)) & (
-            F.col(f"_d{i}") > F.col("relative_distance")
-        )
+def _placed(minute: pa.Table, band: int, include_self: bool) -> pa.Table:
+    """The minute's own samples with their position among all samples, lent ones included."""
+    car = minute["driver_code"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    time, seq, distance = (minute[c].to_numpy() for c in ("SessionTime", "seq", "relative_distance"))
+    own = minute["_lent"].to_numpy() == 0
+    at, above = time[own], np.ones(own.sum(), np.int32)
+    order = np.lexsort((seq, time, car))
+    for rows in np.split(order, np.flatnonzero(np.diff(car[order])) + 1):
+        if not len(rows) or car[rows[0]] < 0:
+            continue
+        last = np.searchsorted(time[rows], at + band, side="right") - 1
+        ahead = (last >= 0) & (time[rows][last] >= at - band) & (distance[rows][last] > distance[own])
         if not include_self:
-            counts = counts & (F.col("driver_code") != car)
-        above = above + F.when(counts, 1).otherwise(0)
-    placed = events.withColumns(slots).where("_asks = 1")
-    return placed.select(*samples.columns, above.alias("position"))
+            ahead &= car[own] != car[rows[0]]
+        above += ahead
+    return minute.filter(pa.array(own)).drop_columns("_lent").append_column("position", pa.array(above))
 
 
 def lap_intervals(laps: DataFrame) -> DataFrame:

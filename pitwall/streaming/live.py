@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,25 +90,31 @@ def _text(value) -> str | None:
     return json.dumps(value)
 
 
-def _find_lines(node):
-    """The first object-valued ``Lines``, depth first in document order, also inside JSON text."""
-    if isinstance(node, dict):
-        for key, value in node.items():
-            if key == "Lines" and isinstance(value, dict):
-                return value
-            found = _find_lines(value)
-            if found is not None:
-                return found
-    elif isinstance(node, list):
-        for value in node:
-            found = _find_lines(value)
-            if found is not None:
-                return found
-    elif isinstance(node, str) and '"Lines"' in node:
-        try:
-            return _find_lines(json.loads(node))
-        except ValueError:
-            return None
+def _parsed(text: str):
+    """The value of a JSON text; None if it is invalid or nested too deep to read."""
+    try:
+        return json.loads(text)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _find_lines(doc):
+    """The first object-valued ``Lines``, depth first in document order, also inside JSON text.
+
+    What is still to be searched stands on a list, so depth is no limit.
+    """
+    unread = [iter([(None, doc)])]
+    while unread:
+        for key, node in unread[-1]:
+            if key == "Lines" and isinstance(node, dict):
+                return node
+            if isinstance(node, str) and '"Lines"' in node:
+                node = _parsed(node)
+            if isinstance(node, (dict, list)):
+                unread.append(iter(node.items()) if isinstance(node, dict) else zip(repeat(None), node))
+                break
+        else:
+            unread.pop()
     return None
 
 
@@ -118,11 +125,7 @@ def decode_line(line: str | None) -> list[dict] | None:
     start = line.find("{")
     if start < 0:
         return None
-    try:
-        doc = json.loads(line[start:])
-    except ValueError:
-        return None
-    lines = _find_lines(doc)
+    lines = _find_lines(_parsed(line[start:]))
     if lines is None:
         return None
     out = []

@@ -83,6 +83,18 @@ def test_timing_deltas_envelopes(spark):
     assert got["9"]["lap_time_raw"] == "1:30.0" and got["9"]["sector1_raw"] is None
 
 
+def test_deeply_nested_lines_stop_nothing(spark):
+    # Made-up lines: one nested beyond any parser's depth, one deep but readable, one plain.
+    deep = lambda n, inner: '{"a":[' * n + inner + "]}" * n
+    lines = [deep(200_000, "1"), '{"a":' + json.dumps('{"Lines":' * 200_000) + "}", deep(2_000, '{"Lines":{"7":{"Position":"3"}}}')]
+    rows = [("f", i, 2024, "Spa", "R", line) for i, line in enumerate([*lines, '{"Lines":{"8":{"Position":"4"}}}'])]
+    feed = spark.createDataFrame(
+        rows, "feed_file string, line_no long, race_year int, race_location string, session_type string, line string"
+    )
+    got = {(r["line_no"], r["driver_number"], r["position_raw"]) for r in live.timing_deltas(feed).collect()}
+    assert (3, "8", "4") in got and got <= {(2, "7", "3"), (3, "8", "4")}
+
+
 def test_grid_state_example(spark):
     rows = [("f", 0, "1", "2", None), ("f", 1, "1", "", "1:30"), ("f", 2, "1", None, "x")]
     deltas = spark.createDataFrame(rows, "feed_file string, line_no long, driver_number string, "

@@ -1,7 +1,10 @@
 """Telemetry queries against their reference SQL on the shared test tables."""
 
+import random
+
 import pytest
 
+from pitwall.operators import series as S
 from pitwall.plans import telemetry as T
 from tests.compare import check_query
 from tests.conftest import data_dir
@@ -108,3 +111,24 @@ def test_skipped_races_reasons(spark):
     )
     got = sorted((r["race_location"], r["reason"]) for r in T.skipped_races(tel, laps, wx).collect())
     assert got == [("B", "no usable weather"), ("C", "no usable laps")]
+
+
+def test_position_equals_comparing_all_samples(spark):
+    draw = random.Random(7)
+    rows, seq = [], 0
+    for car in range(6):
+        t, d = draw.randrange(0, 3_000_000), 0.0
+        while t < 130_000_000:
+            rows.append((2024, "Spa", "R", f"C{car}", seq, t, t // S.CHUNK_US, d))
+            seq, t, d = seq + 1, t + draw.choice([0, 90_000, 700_000, 2_500_000]), d + draw.choice([0.0, 1.0, 40.0])
+    samples = spark.createDataFrame(
+        rows, "race_year int, race_location string, session_type string, driver_code string, seq long, "
+        "SessionTime long, chunk long, relative_distance double"
+    )
+    got = {r["seq"]: r["position"] for r in S.running_position(samples).collect()}
+    for *_, s, t, _, d in rows:
+        best = {}
+        for *_, car, _, u, _, e in rows:
+            if abs(u - t) <= S.BAND_US:
+                best[car] = max(best.get(car, 0.0), e)
+        assert got[s] == 1 + sum(e > d for e in best.values())
