@@ -7,7 +7,6 @@ a few wrong bits do no harm.
 
 from __future__ import annotations
 
-import re
 from itertools import product
 
 import numpy as np
@@ -24,7 +23,6 @@ SLOTS = 2048
 #: A text whose best language is less likely than this is ambiguous.
 SURE_AT = 0.6
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[:64] = 32  # digits, signs and white space only separate words
 
@@ -99,7 +97,7 @@ class LanguageModel:
         if not self.names:
             return [["und"] * len(texts), [0.0] * len(texts), [True] * len(texts)]
         best, chance = self.predict(np.array([profile(text) for text in texts]))
-        letters = [_LETTER.search(text.decode(errors="replace")) is not None for text in texts]
+        letters = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
         named = [self.names[b] if ok else "und" for b, ok in zip(best.tolist(), letters, strict=True)]
         score = [c if ok else 0.0 for c, ok in zip(chance.tolist(), letters, strict=True)]
         return [named, score, [s < SURE_AT for s in score]]

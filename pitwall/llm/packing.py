@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +80,12 @@ def _groups(*columns: pd.Series) -> tuple[list[list[int]], int]:
     return bits, used
 
 
-def pack_shard(items: pd.DataFrame, window: int) -> pd.DataFrame:
+def pack_shard(shard: pa.Table, window: int) -> pa.Table:
     """Bins for the rows ``shard, doc_id, length, source, cluster`` of one shard, longest rest first."""
-    items = items.assign(rest=items["length"] % window).sort_values(["rest", "doc_id"], ascending=[False, True])
+    shard = shard.append_column("rest", pa.array(shard["length"].to_numpy() % window))
+    shard = shard.sort_by([("rest", "descending"), ("doc_id", "ascending")])
+    # Ids stay in Arrow: pandas would round whole numbers beside a null.
+    ids, items = shard["doc_id"], shard.drop_columns("doc_id").to_pandas()
     groups, used = _groups(items["source"], items["cluster"])
     rests = items["rest"].tolist()
     bins = Bins(len(items), window, used)
@@ -95,11 +99,11 @@ def pack_shard(items: pd.DataFrame, window: int) -> pd.DataFrame:
     nth = np.arange(len(doc) - tail) - np.repeat(np.cumsum(whole) - whole, whole)
     at = np.flatnonzero(number >= 0)
     rest = items["rest"].to_numpy(np.int64)
-    return pd.DataFrame(
+    return pa.table(
         {
             "bin_id": (int(items["shard"].iloc[0]) << 32) + np.r_[number[at], first[doc[tail:]] + nth],
             "bin_start": np.r_[window - room[at], np.zeros(len(nth), np.int64)],
-            "doc_id": items["doc_id"].array[doc],
+            "doc_id": ids.take(pa.array(doc)),
             "doc_start": np.r_[whole[at] * window, nth * window],
             "length": np.r_[rest[at], np.full(len(nth), window)],
         }
@@ -133,7 +137,7 @@ def pack(
     items = materialize(items, "packing-items")
     shards = max(1, -(-items.count() // shard_rows))
     dealt = items.select((F.col("draw") * shards).cast("long").alias("shard"), "doc_id", "length", "source", "cluster")
-    return dealt.groupBy("shard").applyInPandas(
+    return dealt.groupBy("shard").applyInArrow(
         lambda rows: pack_shard(rows, window),
         "bin_id long, bin_start long, doc_id long, doc_start long, length long",
     )

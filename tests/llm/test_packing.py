@@ -48,6 +48,13 @@ def test_windows_hold_the_texts_of_their_own_rows(spark, odd_documents, no_docum
     assert pack_texts(no_documents).count() == 0
 
 
+def test_large_ids_stay_whole_beside_null_ones(spark):
+    ids = [(1 << 60) + 1, None, (1 << 60) + 2, 7]
+    docs = spark.createDataFrame([(i, "some text") for i in ids], "doc_id long, text string")
+    pieces = pack(docs, F.length("text"), F.lit(None), F.lit(None), window=20).collect()
+    assert sorted(str(p["doc_id"]) for p in pieces) == sorted(map(str, ids))
+
+
 def test_near_copies_of_different_sources_are_kept_apart(spark, tmp_path):
     # Made-up copies that differ in white space and capitals, beside texts of their own.
     copies = [(i, prose(3, 80).replace(" ", " " * (i + 1), i).title(), f"s{i}") for i in range(8)]

@@ -54,6 +54,9 @@ def test_languages(spark, odd_documents, no_documents):
     assert got == sorted((r["doc_id"], r["lang"]) for r in test.collect())
     odd = {r["doc_id"]: r["lang_pred"] for r in identify_languages(odd_documents, model).collect()}
     assert odd[20] == odd[21] == odd[22] == "und" and odd[1] != "und"
+    signs = ["½", "² ①", "12 _-_", "٣", "x½", "漢"]
+    found = identify_languages(docs.sparkSession.createDataFrame(list(enumerate(signs)), "doc_id long, text string"), model)
+    assert {r["doc_id"] for r in found.collect() if r["lang_pred"] == "und"} == {0, 1, 2, 3}
     untaught = fit_language_model(docs.limit(0))
     assert {r["lang_pred"] for r in identify_languages(test, untaught).collect()} == {"und"}
     assert identify_languages(no_documents, model).count() == 0
