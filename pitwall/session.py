@@ -90,8 +90,10 @@ def materialize(df, name: str, by: str | None = None):
     """
     spark = df.sparkSession
     path = new_checkpoint_location(spark, name)
+    # Stored texts are read once or twice: the smaller file is worth its time.
+    write = df.write.option("compression", "zstd")
     if by is None:
-        df.write.parquet(path)
+        write.parquet(path)
         return spark.read.parquet(path)
-    df.write.partitionBy(by).parquet(path)
+    write.partitionBy(by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
