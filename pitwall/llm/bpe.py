@@ -24,8 +24,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A space that no word follows; a text with one is cut by the slower pattern.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 CUT = re.compile(r" (?=\S)")
-#: Pieces remembered by a Python worker.
-REMEMBERED = 400_000
+#: Pieces remembered by a Python worker, and the most characters of one.  Text without spaces, as
+#: in Chinese or Thai, is one long piece that hardly comes again.
+REMEMBERED, LONGEST = 400_000, 64
 
 _pieces: dict[str, dict[str, bytes]] = {}
 
@@ -141,8 +142,13 @@ class ByteBpe:
             known.clear()
         known |= {token: np.int32(i).tobytes() for token, i in self.special.items()}
         cut = [self._cut(text) for text in texts]
-        self._learn(known, list(set().union(*cut).difference(known)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32).tolist() for pieces in cut]
+        new = list(set().union(*cut).difference(known))
+        self._learn(known, new)
+        found = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32).tolist() for pieces in cut]
+        for piece in new:
+            if len(piece) > LONGEST:
+                del known[piece]
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, specials included; broken UTF-8 becomes replacement characters."""

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pitwall.llm.bpe import ByteBpe
+from pitwall.llm.bpe import LONGEST, ByteBpe, _pieces
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -38,3 +38,12 @@ def test_odd_texts(pair):
 @given(st.lists(st.text(alphabet=st.one_of(st.sampled_from(" \n\tabthe's.<|>é \x1c"), st.characters(codec="utf-8"))), max_size=4))
 def test_any_text(pair, texts):
     check(pair, texts)
+
+
+def test_long_pieces_are_not_remembered(pair):
+    # Made-up text without spaces: one piece each, encoded right and then forgotten.
+    texts = ["漢字かな" * 500 + str(i) for i in range(20)]
+    check(pair, texts)
+    remembered = _pieces[FILE]
+    assert not any(text in remembered for text in texts) and max(map(len, remembered)) <= LONGEST
+    assert pair[0].encode([]) == []
