@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -80,6 +83,27 @@ def new_checkpoint_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)  # tables of the innermost block
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete at the end of the block the tables that :func:`materialize` stored in it.
+
+    The block gets the list of their folders, in the order of their making; what it takes off
+    the list stays.  Nothing that reads a deleted table may be used afterwards.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df, name: str, by: str | None = None):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -90,6 +114,8 @@ def materialize(df, name: str, by: str | None = None):
     """
     spark = df.sparkSession
     path = new_checkpoint_location(spark, name)
+    if (made := _made.get()) is not None:
+        made.append(path)
     # Stored texts are read once or twice: the smaller file is worth its time.
     write = df.write.option("compression", "zstd")
     if by is None:
