@@ -14,7 +14,7 @@ from pitwall.llm.personal_data import redact
 from pitwall.llm.quality_model import drop_low_quality, fit_quality_model, training_labels
 from pitwall.llm.simhash import drop_near_duplicates
 from pitwall.llm.texts import documents
-from pitwall.session import materialize
+from pitwall.session import materialize, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -52,8 +52,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's result is stored before the next reads it."""
-    docs = documents(spark, tables)
+    """Apply all stages to the documents; each stage's result is stored before the next reads it.
+
+    Only the last result stays: what a stage stored on its way goes when its result is written,
+    and that result when the next one is.  An empty table gives no windows, and rows without text
+    have no piece in them.
+    """
+    docs, spent = documents(spark, tables), []
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables), name.replace(" ", "-"))
+        with temporary_tables(spark) as made:
+            docs = materialize(stage(spark, docs, tables), name.replace(" ", "-"))
+            result = made.pop()
+            made += spent
+        spent = [result]
     return docs
