@@ -20,7 +20,7 @@ def reference_sql() -> dict[str, str]:
 TABLE_NAMES = [
     "car_telemetry", "lap_times", "weather_samples", "session_results", "radio_sessions",
     "radio_messages", "race_calendar", "social_profiles", "timing_feed", "driver_roster",
-    "sentiment_lexicon",
+    "sentiment_lexicon", "season_laps",
 ]
 
 
