@@ -4,16 +4,15 @@ Posts are exploded from their profiles; names resolve to driver codes through th
 roster's aliases; captions are scored against a word lexicon with negators and
 intensifiers; per-post life scores are averaged per year, month and driver.
 
-Polarity depends only on the caption text, so each distinct caption is scored once: its
-tokens are exploded with their positions, looked up in the lexicon by a join, and read
-against the one or two tokens before them with ``lag`` inside that caption.  The scores
-are joined back to the posts by caption.  A very common caption (an empty one, say) is
-collapsed by the partial aggregate of ``distinct`` before any shuffle, and the join back
-is split by AQE when one caption dominates.
+Captions are scored where they lie, without a shuffle: each executor gets the lexicon once, as
+an index from word to weight, so the time per caption depends on its length alone.
 """
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,39 +69,39 @@ def resolve_alias(df: DataFrame, roster: DataFrame, name_col: str = "fullName")
     return df.join(alias_codes(roster), F.lower(F.col(name_col)) == F.col("alias"), "inner").drop("alias")
 
 
-def polarity(lexicon: DataFrame, caption: Column) -> Column:
-    """Polarity in [-1, 1] of a caption; 0 without a lexicon word.
+def caption_score(caption: str | None, lexicon: dict[str, tuple[str, float]]) -> float:
+    """Polarity in [-1, 1] of a caption: the mean weight of its lexicon words, 0 without one.
 
     A word's weight is multiplied by a directly preceding intensifier's weight, and by
     ``NEGATION`` when a negator precedes it directly or just before such an intensifier.
-    The lexicon, a fixed list of some dozens of words, becomes part of the expression, so
-    captions are scored where they lie.
     """
-    words = lexicon.select("token", "kind", "weight").dropDuplicates(["token"]).collect()
-    if not words:
-        return F.lit(0.0)
-    entries = F.create_map(
-        *[c for w in words for c in (F.lit(w["token"]), F.struct(F.lit(w["kind"]).alias("kind"), F.lit(w["weight"]).alias("weight")))]
-    )
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(caption, F.lit(""))), F.lit(TOKEN), F.lit(0))
+    total, count = 0.0, 0
+    nothing = (None, None)
+    earlier, before = nothing, nothing
+    for token in re.findall(TOKEN, (caption or "").lower()):
+        kind, weight = word = lexicon.get(token, nothing)
+        if kind == "word":
+            strong = before[0] == "intensifier"
+            negated = (earlier if strong else before)[0] == "negator"
+            total += weight * (before[1] if strong else 1.0) * (NEGATION if negated else 1.0)
+            count += 1
+        earlier, before = before, word
+    return max(-1.0, min(1.0, total / count)) if count else 0.0
 
-    def weights(known: Column) -> Column:
-        def weigh(word: Column, i: Column) -> Column:
-            before, earlier = F.get(known, i - 1), F.get(known, i - 2)
-            strong = F.coalesce(before["kind"] == "intensifier", F.lit(False))
-            negated = (before["kind"] == "negator") | (strong & (earlier["kind"] == "negator"))
-            weight = word["weight"] * F.when(strong, before["weight"]).otherwise(1.0)
-            return F.when(word["kind"] == "word", weight * F.when(negated, F.lit(NEGATION)).otherwise(1.0))
 
-        return F.array_compact(F.transform(known, weigh))
+def polarity(lexicon: DataFrame, caption: Column) -> Column:
+    """:func:`caption_score` of a column; lexicon entries without a weight count as unknown words.
+
+    The lexicon, a list of words that people keep, is read here and sent to each executor once.
+    """
+    rows = lexicon.where("weight is not null").dropDuplicates(["token"]).select("token", "kind", "weight").collect()
+    index = lexicon.sparkSession.sparkContext.broadcast({token: (kind, weight) for token, kind, weight in rows})
 
-    def mean(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / F.nullif(F.size(values), F.lit(0))
+    @F.pandas_udf("double")
+    def score(captions: pd.Series) -> pd.Series:
+        return pd.Series([caption_score(text, index.value) for text in captions], dtype="float64")
 
-    # A one-element array names a value, so that each step is worked out once per caption.
-    named = F.transform(F.array(F.transform(tokens, lambda t: F.try_element_at(entries, t))), weights)
-    score = F.element_at(F.transform(named, mean), 1)
-    return F.when(score.isNull(), 0.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), score)))
+    return score(caption)
 
 
 def caption_polarity(captions: DataFrame, lexicon: DataFrame, caption_col: str = "clean_caption") -> DataFrame:
