@@ -217,8 +217,37 @@ def coverage(silver_enriched: DataFrame, transcripts: DataFrame) -> DataFrame:
         F.lit("transcripts").alias("enrichment"), F.col("kept").alias("matched"), "total"
     )
     both = social.unionByName(radio).unionByName(trans)
-    pct = F.when(F.col("total") > 0, round_half_even(F.col("matched") * 100.0 / F.col("total"), 2))
-    return both.select("enrichment", "matched", "total", pct.alias("pct"))
+    return both.select("enrichment", "matched", "total", _percentage().alias("pct"))
+
+
+def _percentage() -> Column:
+    return F.when(F.col("total") > 0, round_half_even(F.col("matched") * 100.0 / F.col("total"), 2))
+
+
+# What gold rows can match: the count's name and the gold column that is NULL without a match.
+MATCHES = {
+    "lap_rows": "target_lap_number", "weather_rows": "weather_time", "ahead_rows": "driver_ahead",
+    "behind_rows": "driver_behind", "social_rows": "social_life_score",
+}
+MATCH_FIELDS = (
+    "race_year int, race_location string, session_type string, driver_code string, target_lap_number double, "
+    "weather_time long, driver_ahead string, driver_behind string, social_life_score double, radio_data_available int"
+)
+
+
+def match_report(gold: DataFrame) -> DataFrame:
+    """Per race and driver: the gold rows, and how many of them found a lap, weather, neighbours and enrichment."""
+    found = [F.count(column).alias(name) for name, column in MATCHES.items()]
+    radio = F.count_if(F.col("radio_data_available") == 1)
+    return gold.groupBy(*SERIES).agg(F.count("*").alias("gold_rows"), *found, radio.alias("radio_rows"))
+
+
+def matched_shares(report: DataFrame) -> DataFrame:
+    """Matched rows, total and percentage of the social and radio enrichment, over a whole match report."""
+    sums = {"total": "gold_rows", "social": "social_rows", "radio": "radio_rows"}
+    totals = report.agg(*[F.coalesce(F.sum(column), F.lit(0)).alias(name) for name, column in sums.items()])
+    long = totals.unpivot("total", ["social", "radio"], "enrichment", "matched")
+    return long.select("enrichment", "matched", "total", _percentage().alias("pct"))
 
 
 def gold_features(
@@ -240,7 +269,7 @@ def gold_features(
         "seq", *RACE, "driver_code", "session_time", "race_date", "race_id",
         *[F.col(src).alias(name) for name, src in TARGET_COLUMNS],
         *NEAREST_COLUMNS, "distance_ahead_target", "distance_target_behind", "has_driver_ahead",
-        "has_driver_behind", "WindDirection",
+        "has_driver_behind", "WindDirection", F.col("_weather_time").alias("weather_time"),
     )
     df = df.drop("driver_ahead_distance", "driver_behind_distance")
     df = df.withColumns(

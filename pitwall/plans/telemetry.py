@@ -224,11 +224,11 @@ def silver_from_chunked(
 def silver_from_bronze(
     bronze: DataFrame, laps: DataFrame, weather: DataFrame, calendar: DataFrame, scope: SilverScope = SilverScope()
 ) -> DataFrame:
-    """Silver rows from the stored bronze layer, with the matched lap's driver as ``lap_driver``."""
+    """Silver rows from the stored bronze layer, with ``lap_driver`` and ``weather_time`` of what they matched."""
     samples = bronze.drop("gear").withColumnsRenamed({**_EXPORTED, "repaired_gear": "gear"})
     samples = samples.withColumn("chunk", S.chunk_index("SessionTime", scope.chunk_us))
     silver = silver_columns(silver_from_chunked(samples, laps, weather, calendar, scope))
-    return silver.drop("chunk").withColumnRenamed("_lap_driver", "lap_driver")
+    return silver.drop("chunk").withColumnsRenamed({"_lap_driver": "lap_driver", "_weather_time": "weather_time"})
 
 
 def race_ids(telemetry: DataFrame, scope: SilverScope = SilverScope()) -> DataFrame:
@@ -253,6 +253,7 @@ def silver_columns(chunked: DataFrame) -> DataFrame:
         *[wx[c].alias(c) for c in S.WEATHER_COLUMNS],
         "race_id", "race_date",
         lap["Driver"].alias("_lap_driver"),
+        wx["Time"].alias("_weather_time"),
         "chunk",
     )
 
@@ -270,12 +271,13 @@ def build_silver(
     """Bronze telemetry cleaned and aligned with laps, weather, race date and race id.
 
     ``keep_lap_driver`` keeps the matched lap's ``Driver`` as ``_lap_driver`` (the feature
-    table uses it as the target driver, NULL before the first lap).  ``keep_chunk`` keeps
+    table uses it as the target driver, NULL before the first lap), and the time of the matched
+    weather reading as ``_weather_time``.  ``keep_chunk`` keeps
     the time chunk the rows are partitioned by, so later per-instant work can reuse that
     partitioning instead of shuffling silver again.
     """
     out = silver_columns(silver_chunked(telemetry, laps, weather, calendar, scope, stage_bronze))
-    out = out if keep_lap_driver else out.drop("_lap_driver")
+    out = out if keep_lap_driver else out.drop("_lap_driver", "_weather_time")
     return out if keep_chunk else out.drop("chunk")
 
 

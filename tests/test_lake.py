@@ -5,6 +5,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.plans import gold as gold_plan
 from pitwall.plans import lake as lake_plan
 from pitwall.plans import radio, social, telemetry
 from pitwall.sources.tables import read_season, scan_layer
@@ -25,6 +26,16 @@ def test_build_lake_and_rerun(spark, tmp_path):
     assert rows["radio_recordings"] == radio.build_radio_recordings(spark, root).count()
     assert rows["social_scores"] == social.build_social_scores(spark, root).count()
     gold = scan_layer(spark, f"{lake}/gold")
+    matches = scan_layer(spark, f"{lake}/gold_matches").toPandas().set_index(lake_plan.SERIES)
+    plain = stored.toPandas().groupby(lake_plan.SERIES)
+    assert matches["gold_rows"].to_dict() == plain.size().to_dict()
+    assert matches["lap_rows"].to_dict() == plain["LapNumber"].count().to_dict()
+    timed = telemetry.weather_nearest_join(spark, root).select("seq", "weather_time").toPandas()
+    timed = stored.toPandas().merge(timed, on="seq").groupby(lake_plan.SERIES)["weather_time"]
+    assert matches["weather_rows"].to_dict() == timed.count().to_dict()
+    covered = gold_plan.enrichment_coverage(spark, root).where("enrichment <> 'transcripts'").toPandas()
+    shares = gold_plan.matched_shares(scan_layer(spark, f"{lake}/gold_matches"))
+    assert_same_rows(shares.toPandas(), covered)
     again = lake_plan.build_lake(spark, root, lake, models=False).toPandas()
     assert_same_rows(again, report)
     assert scan_layer(spark, f"{lake}/gold").columns == gold.columns
@@ -73,6 +84,16 @@ def test_damaged_race_is_reported_and_the_others_written(spark, season):
     assert written == {races[0], races[2]}
 
 
+def test_match_report_counts_what_each_driver_found(spark):
+    rows = [("A", 1.0, 5, None, "B", 6.5, 1), ("A", None, 7, "C", None, 6.5, 1), ("B", None, None, None, None, None, 0)]
+    fields = gold_plan.MATCH_FIELDS
+    gold = spark.createDataFrame([(2024, "X", "R", *row) for row in rows], fields)
+    got = sorted(tuple(r)[3:] for r in gold_plan.match_report(gold).collect())
+    assert got == [("A", 2, 1, 2, 1, 1, 2, 2), ("B", 1, 0, 0, 0, 0, 0, 0)]
+    nothing = gold_plan.matched_shares(gold_plan.match_report(gold.limit(0))).collect()
+    assert [tuple(r) for r in nothing] == [("social", 0, 0, None), ("radio", 0, 0, None)]
+
+
 def test_failing_races_are_found_by_halving():
     ran = []
 
