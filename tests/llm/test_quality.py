@@ -1,12 +1,13 @@
 """Quality scores, languages and rules on made-up texts that are easy to tell apart."""
 
+import math
 import re
 from collections import Counter
 
 import numpy as np
 
 from pitwall.llm.boosting import BoostedTrees
-from pitwall.llm.language_id import codewords, fit_language_model, identify_languages
+from pitwall.llm.language_id import SLOTS, LanguageModel, codewords, fit_language_model, identify_languages
 from pitwall.llm.quality_model import drop_low_quality, fit_quality_model, quality_scores
 from pitwall.llm.quality_rules import judge
 from tests.llm.conftest import prose
@@ -85,3 +86,34 @@ def test_rules(spark, odd_documents, no_documents):
     fine = {i for i in range(80) if plain_measures(texts[i])[4] * 2 <= 90 + i % 40}
     assert {i for i, k in kept.items() if k} == fine
     assert judge(no_documents).count() == 0
+
+
+def test_scores_equal_walking_each_tree_alone():
+    random = np.random.default_rng(1)
+    x = random.integers(0, 9, (400, 3)).astype(float)  # many ties at the limits
+    model = BoostedTrees(trees=12, depth=3).fit(x, (x[:, 0] + x[:, 1] > 8).astype(float))
+
+    def score(row):
+        total = model.start
+        for feature, limit, leaf in zip(model.feature, model.limit, model.leaf, strict=True):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > limit[node] else 1)
+            total += leaf[node - len(feature)]
+        return 1 / (1 + math.exp(-total))
+
+    assert np.allclose(model.predict(x), [score(row) for row in x])
+    assert model.predict(x[:0]).shape == (0,)
+
+
+def test_decoding_equals_summing_the_loss_of_each_bit():
+    random = np.random.default_rng(2)
+    names = np.array(["aa", "bb", "cc", "dd"], dtype=object)[random.integers(0, 4, 80)]
+    model = LanguageModel(random.random((80, SLOTS)), names, steps=5)
+    seen = random.random((30, SLOTS))
+    best, chance = model.predict(seen)
+    for row, found, likely in zip(seen, best, chance, strict=True):
+        margins = (row - model.mean) @ model.weight[:-1] + model.weight[-1]
+        loss = [sum(t * math.log1p(math.exp(-m * b)) for t, m, b in zip(model.trust, margins, word, strict=True)) for word in model.code]
+        assert found == loss.index(min(loss))
+        assert math.isclose(likely, 1 / sum(math.exp(min(loss) - other) for other in loss), rel_tol=1e-4)
