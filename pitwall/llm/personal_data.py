@@ -326,12 +326,14 @@ def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(spans: str, kind: int) -> Column:
+    # The function takes the span alone: Spark would pass a second parameter the span's index.
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data of each document: counts by form, a digest of those and all spans."""
     found = find_personal_data(documents(spark, tables))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(KINDS)
-    ]
+    counts = [_count("base", k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     digest = F.sha2(_listed("base").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, _listed("spans").alias("spans"))

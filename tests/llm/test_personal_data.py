@@ -1,11 +1,12 @@
 """Personal data against the plain patterns; all data is made up for the test."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from pitwall.llm.personal_data import _VALUE, KINDS, _mentions, find_personal_data, redact
+from pitwall.llm.personal_data import _VALUE, KINDS, _mentions, document_personal_data, find_personal_data, redact
 
 FORMS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -45,6 +46,16 @@ def test_forms_match_the_plain_patterns(spark, odd_documents, no_documents):
     assert find_personal_data(no_documents).count() == 0
 
 
+def test_each_document_gets_its_counts_by_kind(spark, tmp_path):
+    texts = ["10.0.0.1", "me@x.org you@x.org 10.0.0.1", "+1 (555) 010-2345, 4111 1111 1111 1111, me@x.org", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in document_personal_data(spark, str(tmp_path)).collect():
+        spans = plain(texts[row["doc_id"]])
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(s[1] == k for s in spans) for k in range(len(KINDS))]
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_contexts_reveal_values_of_broken_form(spark):
     valid = [n for n in range(4 * 10**15, 4 * 10**15 + 400) if passes(2, str(n))]
     rows = [(i, f"note {i} my card {n} end") for i, n in enumerate(valid)]
