@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from pitwall.operators.series import staged
 from pitwall.session import checkpoint_root, materialize, temporary_tables
 
 
@@ -33,3 +34,10 @@ def test_temporary_tables_go_after_an_error(spark):
         materialize(spark.range(5), "kept-or-not")
         raise ValueError("made up for the test")
     assert _stored(spark) == before
+
+
+def test_staged_samples_are_deleted_with_their_block(spark):
+    with temporary_tables(spark) as made:
+        assert staged(spark.range(5)).count() == 5
+        assert len(made) == 1 and Path(made[0]).exists()
+    assert not Path(made[0]).exists()
