@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.operators import series as S
+from pitwall.operators.race import trim_first_instant
 from pitwall.plans import telemetry as T
 from tests.compare import check_query
 from tests.conftest import data_dir
@@ -132,3 +134,25 @@ def test_position_equals_comparing_all_samples(spark):
             if abs(u - t) <= S.BAND_US:
                 best[car] = max(best.get(car, 0.0), e)
         assert got[s] == 1 + sum(e > d for e in best.values())
+
+
+def _samples_of_two_races(spark, rows):
+    return spark.range(rows).selectExpr(
+        "id AS seq", "2024 AS race_year", "concat('Spa', id % 2) AS race_location", "'R' AS session_type",
+        "concat('C', id % 4) AS driver_code", "id * 1000000 AS SessionTime", "id * 0.5D AS Speed",
+    )
+
+
+def _physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_trimming_gathers_no_race_in_one_task(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        trimmed = trim_first_instant(_samples_of_two_races(spark, 50))
+        assert "SortMergeJoin" not in _physical_plan(trimmed)
+        assert sorted(r["seq"] for r in trimmed.collect()) == list(range(2, 50))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
