@@ -147,6 +147,14 @@ def _physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_large_tables_are_cut_into_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(S, "TASK_ROWS", 20)
+    twice = _samples_of_two_races(spark, 600).union(_samples_of_two_races(spark, 600))
+    got = S.usable_samples(twice)
+    assert got.rdd.getNumPartitions() == 60
+    assert sorted(r["seq"] for r in got.collect()) == list(range(600))
+
+
 def test_trimming_gathers_no_race_in_one_task(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
