@@ -164,3 +164,8 @@ def test_trimming_gathers_no_race_in_one_task(spark):
         assert sorted(r["seq"] for r in trimmed.collect()) == list(range(2, 50))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_laps_are_found_with_one_pass_over_the_samples(spark):
+    plan = _physical_plan(T.lap_asof_join(spark, data_dir("sf0.01")))
+    assert plan.count("REPARTITION_BY_COL") == 1
