@@ -169,3 +169,9 @@ def test_trimming_gathers_no_race_in_one_task(spark):
 def test_laps_are_found_with_one_pass_over_the_samples(spark):
     plan = _physical_plan(T.lap_asof_join(spark, data_dir("sf0.01")))
     assert plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_running_position_lends_only_the_columns_it_compares(spark):
+    samples = S.usable_samples(_samples_of_two_races(spark, 300)).withColumn("relative_distance", F.col("seq").cast("double"))
+    lending = [line for line in _physical_plan(S.running_position(samples)).splitlines() if "Generate explode" in line]
+    assert lending and not any("Speed" in line for line in lending)
